@@ -377,3 +377,65 @@ def stage_bank_feeds(spark: SparkSession, root: str, batch_day: dt.date | None =
                               ["transaction_date", "client_id", "security_id"], f"{folder}/ranged")
     staged.write.mode("overwrite").parquet(f"{folder}/security_transactions_buffer")
     return spark.read.parquet(f"{folder}/security_transactions_buffer")
+
+
+CLIENT_FEED_SCHEMA = (
+    "client_id long, client_name string, client_email string, client_phone string, "
+    "client_address string, batch_date date"
+)
+CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "dateFormat": "yyyy-MM-dd"}
+
+
+def redelimit_client_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Client feed rewritten as ';'-delimited text, key first, and read back.
+
+    Values holding ';', a quote or a line break are quoted; NULLs are written
+    unquoted-empty and empty strings as "", so both survive the round trip.
+    """
+    path = f"{run_dir(spark, 'clients_csv')}/clients"
+    clients = feed(spark, root, "clients").select(*CLIENT_COLS, "batch_date")
+    clients.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return (spark.read.schema(CLIENT_FEED_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+
+
+BASE_TABLES = ["clients", "securities", "currencies", "security_transactions", "bank_transactions"]
+
+
+def load_bank_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch validated, quarantined, and loaded into the five base tables.
+
+    Bad rows (``classify_rows``) are written aside and counted as 'Q'. Good rows
+    go through the per-entity rules: type-1 upsert for clients and securities,
+    retire-and-append for trades, transfers and rates. Each rule is applied to
+    all batches at once in closed form, which equals replaying them in date
+    order. Base tables are written under one folder; the result counts their
+    rows by status.
+    """
+    from rivulet.plans.rates import rate_history, rate_rows
+
+    folder = run_dir(spark, "bank_daily")
+    classified = quarantine(spark, root, f"{folder}/classified")
+    good = {n: spark.read.parquet(p).where(F.col("reason").isNull()).drop("reason")
+            for n, p in classified.items()}
+    bases = {
+        "clients": type1_history(good["clients"], ["client_id"], FEEDS["clients"]["attrs"]),
+        "securities": type1_history(good["securities"], ["security_id"], FEEDS["securities"]["attrs"]),
+        "currencies": rate_history(rate_rows(read_table(spark, root, "rate_documents"))),
+        "security_transactions": versioned_history(good["trades"], FEEDS["trades"]["key"]),
+        "bank_transactions": versioned_history(good["transfers"], FEEDS["transfers"]["key"]),
+    }
+    counts = []
+    for name in BASE_TABLES:
+        bases[name].write.mode("overwrite").parquet(f"{folder}/base/{name}")
+        counts.append(spark.read.parquet(f"{folder}/base/{name}").groupBy("status")
+                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("base_table"), "status", "rows"))
+    feed_table = {"clients": "clients", "securities": "securities", "trades": "security_transactions",
+                  "transfers": "bank_transactions"}
+    for feed_name, path in classified.items():
+        counts.append(spark.read.parquet(path).where(F.col("reason").isNotNull())
+                      .agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(feed_table[feed_name]).alias("base_table"), F.lit("Q").alias("status"), "rows")
+                      .where(F.col("rows") > 0))
+    return _union_all(counts)

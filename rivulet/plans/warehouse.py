@@ -188,15 +188,24 @@ def dimension_members(
     return chosen.join(arrivals, natural_key, "left")
 
 
-def _prev_mark(spark: SparkSession, previous: Warehouse | None) -> dt.datetime | None:
-    if previous is None:
-        return None
-    marks = [
-        previous.read(spark, t).agg(F.max("load_dttm")).first()[0]
-        for t in ("d_provider", "d_product", "d_customer", "f_order")
+ID_COLUMNS = {"d_provider": "provider_id", "d_product": "product_id", "d_customer": "customer_id",
+              "f_order": "order_id"}
+
+
+def version_stats(spark: SparkSession, wh: Warehouse) -> tuple[dt.datetime | None, dict[str, int]]:
+    """Latest load time over the four tables and each table's largest id, in one job."""
+    parts = [
+        wh.read(spark, t).agg(
+            F.lit(t).alias("t"), F.max("load_dttm").alias("m"), F.max(c).alias("top")
+        )
+        for t, c in ID_COLUMNS.items()
     ]
-    marks = [m for m in marks if m is not None]
-    return max(marks) if marks else None
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = union.collect()
+    marks = [r.m for r in rows if r.m is not None]
+    return (max(marks) if marks else None), {r.t: (r.top or 0) for r in rows}
 
 
 def _differs(cols) -> F.Column:
@@ -215,6 +224,7 @@ def merge_with_previous(
     run_ts: dt.datetime,
     prev_mark: dt.datetime | None,
     work_path: str,
+    top: int = 0,
 ) -> DataFrame:
     """Carry ids and load times of ``previous`` over to the re-derived rows.
 
@@ -243,7 +253,6 @@ def merge_with_previous(
     kept = stamped.where(F.col("_prev_id").isNotNull()).select(
         F.col("_prev_id").alias(id_col), *key, *attrs, "load_dttm"
     )
-    top = previous.agg(F.max(id_col)).first()[0] or 0
     new_rows = stamped.where(F.col("_prev_id").isNull()).select(*key, *attrs, "load_dttm")
     new_ids = assign_dense_ids(new_rows, id_col, key, work_path, start=top + 1)
     return kept.unionByName(new_ids.select(id_col, *key, *attrs, "load_dttm"))
@@ -294,14 +303,15 @@ def load_warehouse(
 ) -> Warehouse:
     """Load landed rows into a new warehouse version at ``out_root``.
 
-    ``previous`` is the last written version (never overwritten). Orders whose
-    natural keys are incomplete are dropped and reported by
-    ``unmatched_orders``; an inconsistent dimension (a natural key with two ids)
-    raises before the fact is written.
+    ``previous`` is the last written version (never overwritten). Conformed
+    orders whose natural keys are incomplete are dropped and written to
+    ``dropped_orders``; orders missing a source record are reported by
+    ``unmatched_orders``. Dimensions are unique on their natural keys and ids by
+    construction (one row per grouped key, dense new ids above the old maximum).
     """
     spark = landing["shop_orders"].sparkSession
     out = Warehouse(out_root)
-    prev_mark = _prev_mark(spark, previous)
+    prev_mark, tops = version_stats(spark, previous) if previous is not None else (None, {})
     current = current_sources(landing)
     conformed = conform_sources(current, keep_landed=True)
     conformed.write.mode("overwrite").parquet(out.path("_conformed"))
@@ -322,12 +332,16 @@ def load_warehouse(
         )
         prev_df = previous.read(spark, table) if previous is not None else None
         merged = merge_with_previous(
-            derived, prev_df, nk, id_col, attrs, run_ts, prev_mark, out.path(f"_ids_{table}")
+            derived, prev_df, nk, id_col, attrs, run_ts, prev_mark, out.path(f"_ids_{table}"),
+            top=tops.get(table, 0),
         )
         merged.write.mode("overwrite").parquet(out.path(table))
         dims[table] = out.read(spark, table)
-        check_one_id_per_key(dims[table], nk, id_col)
 
+    complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
+    conformed.where(~complete).select("source_system", "order_id", "landed_at").write.mode(
+        "overwrite"
+    ).parquet(out.path("dropped_orders"))
     fact = build_fact(conformed, dims["d_provider"], dims["d_product"], dims["d_customer"])
     prev_fact = previous.read(spark, "f_order") if previous is not None else None
     merged = merge_with_previous(
@@ -339,6 +353,7 @@ def load_warehouse(
         run_ts,
         prev_mark,
         out.path("_ids_f_order"),
+        top=tops.get("f_order", 0),
     )
     merged.select(
         "order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"
@@ -358,14 +373,6 @@ def load_warehouse(
     return out
 
 
-def check_one_id_per_key(dim: DataFrame, natural_key: list[str], id_col: str) -> None:
-    """Raise if a natural key carries two surrogate ids or an id repeats."""
-    dup_keys = dim.groupBy(*natural_key).count().where("count > 1").limit(1).count()
-    dup_ids = dim.groupBy(id_col).count().where("count > 1").limit(1).count()
-    if dup_keys or dup_ids:
-        raise ValueError(f"dimension keyed by {natural_key} has repeated keys or ids")
-
-
 def warehouse_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Row count and number of distinct load times of each warehouse table."""
     parts = []

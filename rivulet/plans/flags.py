@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -300,8 +301,8 @@ def forest(weight_col: str | None = None, trees: int = 100, depth: int = 20, lea
 
 
 def boosting(rounds: int = 100):
-    gbt = GBTClassifier(featuresCol="fv", labelCol="y", maxIter=rounds, seed=SEED)
-    return OneVsRest(classifier=gbt, featuresCol="fv", labelCol="y", parallelism=4)
+    gbt = GBTClassifier(featuresCol="fv", labelCol="y", maxIter=rounds, maxDepth=3, seed=SEED)
+    return OneVsRest(classifier=gbt, featuresCol="fv", labelCol="y", parallelism=8)
 
 
 def logistic():
@@ -330,24 +331,30 @@ def religion_logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
                       F.element_at("probability", (F.col("prediction") + 1).cast("int")).alias("probability"))
 
 
+def _in_threads(tasks: dict) -> dict:
+    """Run independent fits concurrently: each submits small Spark jobs, so
+    several at once keep the executors busy."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def fitted_models(spark: SparkSession, parts: DataFrame, which: list[str], rounds: int = 100) -> dict:
-    """Fit the named religion models on scaled training rows."""
+    """Fit the named religion models on scaled training rows, concurrently."""
     sp = scaled_parts(parts)
-    train = sp.where(F.col("split") == "train")
-    out = {}
-    for name in which:
-        if name == "logistic":
-            out[name] = logistic().fit(_vec(train, "merged_label"))
-        elif name == "forest":
-            out[name] = forest().fit(_vec(train, "merged_label"))
-        elif name == "weighted_forest":
-            w = class_weights(train, "merged_label").select("merged_label", F.col("weight").alias("w"))
-            out[name] = forest("w").fit(_vec(train.join(F.broadcast(w), "merged_label"), "merged_label"))
-        elif name == "oversampled_forest":
-            out[name] = forest().fit(_vec(oversampled(spark, parts), "merged_label"))
-        elif name == "boosting":
-            out[name] = boosting(rounds).fit(_vec(oversampled(spark, parts), "merged_label"))
-    return out
+    train = _vec(sp.where(F.col("split") == "train"), "merged_label").cache()
+    needs_smote = {"oversampled_forest", "boosting"} & set(which)
+    synthetic = _vec(oversampled(spark, parts), "merged_label").cache() if needs_smote else None
+    w = class_weights(sp.where(F.col("split") == "train"), "merged_label").select(
+        "merged_label", F.col("weight").alias("w"))
+    builders = {
+        "logistic": lambda: logistic().fit(train),
+        "forest": lambda: forest().fit(train),
+        "weighted_forest": lambda: forest("w").fit(train.join(F.broadcast(w), "merged_label")),
+        "oversampled_forest": lambda: forest().fit(synthetic),
+        "boosting": lambda: boosting(rounds).fit(synthetic),
+    }
+    return _in_threads({name: builders[name] for name in which})
 
 
 def _model_job(spark: SparkSession, root: str, which: str) -> DataFrame:
@@ -376,8 +383,13 @@ def religion_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "boosting")
 
 
-def stacking_predictions(spark: SparkSession, parts: DataFrame, rounds: int = 100) -> DataFrame:
-    """Out-of-fold base scores feed a final multinomial logistic model."""
+def stacking_predictions(
+    spark: SparkSession, parts: DataFrame, rounds: int = 100, full: dict | None = None
+) -> DataFrame:
+    """Out-of-fold base scores feed a final multinomial logistic model.
+
+    ``full`` may pass base models already fitted on all training rows.
+    """
     sp = scaled_parts(parts)
     bases = ["logistic", "forest", "boosting"]
 
@@ -389,15 +401,18 @@ def stacking_predictions(spark: SparkSession, parts: DataFrame, rounds: int = 10
             out = out.join(s, "name")
         return out
 
-    folds = []
-    for k in range(3):
+    def fold_models(k: int) -> dict:
         fold_parts = parts.where((F.col("split") == "test") | (F.col("fold") != k))
         fold_parts = fold_parts.withColumn("split", F.when(F.col("split") == "test", "unused").otherwise("train"))
-        models = fitted_models(spark, fold_parts, bases, rounds)
-        held = sp.where((F.col("split") == "train") & (F.col("fold") == k))
-        folds.append(scores(models, held))
+        return fitted_models(spark, fold_parts, bases, rounds)
+
+    tasks = {k: (lambda k=k: fold_models(k)) for k in range(3)}
+    if full is None:
+        tasks["full"] = lambda: fitted_models(spark, parts, bases, rounds)
+    fits = _in_threads(tasks)
+    folds = [scores(fits[k], sp.where((F.col("split") == "train") & (F.col("fold") == k))) for k in range(3)]
     oof = folds[0].unionByName(folds[1]).unionByName(folds[2])
-    full = fitted_models(spark, parts, bases, rounds)
+    full = full if full is not None else fits["full"]
     test_scores = scores(full, sp.where(F.col("split") == "test"))
     feats = F.concat(*[F.col(f"s_{b}") for b in bases])
     meta = logistic().fit(_vec(oof.withColumn("features", feats), "merged_label"))
@@ -519,7 +534,7 @@ def compare_religion_models(spark: SparkSession, root: str) -> DataFrame:
     preds = []
     for name, model in models.items():
         preds.append(_predictions(model, sp, "merged_label").select(F.lit(name).alias("model"), "split", "label", "prediction"))
-    stacked = stacking_predictions(spark, parts).select(F.lit("stacking").alias("model"), "split", "label", "prediction")
+    stacked = stacking_predictions(spark, parts, full=models).select(F.lit("stacking").alias("model"), "split", "label", "prediction")
     preds.append(stacked)
     allp = preds[0]
     for p in preds[1:]:

@@ -182,16 +182,30 @@ def run_monthly_refreshes(
     return {"mart": mart_path, "load_log": log_path}
 
 
+_REPLAYS: dict[tuple[str, str], dict[str, str]] = {}
+
+
+def monthly_replay(spark: SparkSession, root: str) -> dict[str, str]:
+    """The written result of replaying the landing zone month by month.
+
+    The mart and the load log are tables; within one application a second
+    request for the same landing folder reads the tables the first replay
+    wrote instead of replaying again.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _REPLAYS:
+        _REPLAYS[key] = run_monthly_refreshes(spark, _landing(spark, root), run_dir(spark, "refresh"))
+    return _REPLAYS[key]
+
+
 def refresh_customer_report(spark: SparkSession, root: str) -> DataFrame:
     """The mart after refreshing it once per landing month."""
-    state = run_monthly_refreshes(spark, _landing(spark, root), run_dir(spark, "refresh"))
-    return spark.read.parquet(state["mart"]).select(*REPORT_COLUMNS)
+    return spark.read.parquet(monthly_replay(spark, root)["mart"]).select(*REPORT_COLUMNS)
 
 
 def advance_load_log(spark: SparkSession, root: str) -> DataFrame:
     """The load log the monthly refreshes leave behind: one mark per refresh."""
-    state = run_monthly_refreshes(spark, _landing(spark, root), run_dir(spark, "refresh"))
-    return spark.read.parquet(state["load_log"]).select("id", "load_dttm")
+    return spark.read.parquet(monthly_replay(spark, root)["load_log"]).select("id", "load_dttm")
 
 
 def changed_customers(

@@ -157,7 +157,6 @@ def _micros(col: str) -> F.Column:
 
 def dimension_members(
     conformed: DataFrame,
-    landing_rows: DataFrame,
     current_rows: DataFrame,
     natural_key: list[str],
     attrs: list[str],
@@ -167,8 +166,9 @@ def dimension_members(
 
     Members are the distinct complete natural keys among conformed rows.
     Attributes come from the current source record with that key that landed
-    last, ties to the smallest source key. ``max_landed`` is the latest arrival
-    of any source row carrying the key.
+    last, ties to the smallest source key; that record's arrival is the latest
+    arrival of the key among current records (``max_landed``), which is what
+    decides whether a load touches the member.
     """
     members = conformed.where(_complete(natural_key)).select(*natural_key).distinct()
     candidates = current_rows.where(_complete(natural_key)).select(
@@ -179,13 +179,8 @@ def dimension_members(
         natural_key,
         [(-_micros("landed_at")), *[F.col(c) for c in source_key]],
         largest=False,
-    ).select(*natural_key, *attrs)
-    arrivals = (
-        landing_rows.where(_complete(natural_key))
-        .groupBy(*natural_key)
-        .agg(F.max("landed_at").alias("max_landed"))
     )
-    return chosen.join(arrivals, natural_key, "left")
+    return chosen.select(*natural_key, *attrs, F.col("landed_at").alias("max_landed"))
 
 
 ID_COLUMNS = {"d_provider": "provider_id", "d_product": "product_id", "d_customer": "customer_id",
@@ -327,9 +322,7 @@ def load_warehouse(
     ]
     dims = {}
     for table, id_col, nk, attrs, land_name, cur_name, skey in specs:
-        derived = dimension_members(
-            conformed, landing[land_name], current[cur_name], nk, attrs, skey
-        )
+        derived = dimension_members(conformed, current[cur_name], nk, attrs, skey)
         prev_df = previous.read(spark, table) if previous is not None else None
         merged = merge_with_previous(
             derived, prev_df, nk, id_col, attrs, run_ts, prev_mark, out.path(f"_ids_{table}"),

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rivulet.operators.relational import null_safe_key_join, pick_one
 
@@ -123,12 +122,3 @@ def update_from(target: DataFrame, updates: DataFrame, keys, cols, stamp: str |
         else:
             out.append(F.col(c))
     return j.select(*out)
-
-
-def next_retirement(rows: DataFrame, keys, batch_col: str) -> DataFrame:
-    """For versioned loads that do not restamp retired rows: per key the batch
-    that first retired each delivering batch's rows (NULL for the last one)."""
-    keys = list(keys)
-    batches = rows.select(*keys, batch_col).distinct()
-    w = Window.partitionBy(*keys).orderBy(batch_col)
-    return batches.withColumn("_retired_by", F.lead(batch_col).over(w))

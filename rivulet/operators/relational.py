@@ -72,6 +72,7 @@ def assign_dense_ids(
     order,
     work_path: str,
     start: int | Column = 1,
+    ordered: bool = True,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` with no gaps or repeats.
 
@@ -81,17 +82,25 @@ def assign_dense_ids(
     boundaries; per-partition counts (one row per partition) then give each
     partition its offset through a broadcast join. No step sorts all rows in a
     single task. ``order`` items are names or sort expressions; NULLs first.
+
+    With ``ordered=False`` the ids are dense and distinct but follow the rows'
+    current partitions instead of ``order``: no sampling and no shuffle, for
+    callers that only need fresh ids (new members of an existing table).
     """
     spark = df.sparkSession
     sort_exprs = []
     for c in order:
         sort_exprs.append(F.col(c).asc_nulls_first() if isinstance(c, str) else c)
-    ranged = (
-        df.withColumn("_tag", F.monotonically_increasing_id())
-        .repartitionByRange(*sort_exprs, F.col("_tag"))
-        .sortWithinPartitions(*sort_exprs, F.col("_tag"))
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+    if ordered:
+        arranged = (
+            df.withColumn("_tag", F.monotonically_increasing_id())
+            .repartitionByRange(*sort_exprs, F.col("_tag"))
+            .sortWithinPartitions(*sort_exprs, F.col("_tag"))
+        )
+    else:
+        arranged = df
+    ranged = arranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()
     )
     ranged.write.mode("overwrite").parquet(work_path)
     stored = spark.read.parquet(work_path)

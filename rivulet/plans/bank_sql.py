@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bank feed jobs, over views named after
+"""SQL statements (DuckDB dialect) for the bank feed jobs, over views named after
 the landed feed tables. Written independently of the DataFrame code."""
 
 KEY_VIOLATIONS_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marketplace jobs.
+"""SQL statements (DuckDB dialect) for the marketplace jobs.
 
 Each statement reads the landed tables as views named after them and states
 what the matching job returns, written independently of the DataFrame code so

@@ -249,7 +249,7 @@ def merge_with_previous(
         F.col("_prev_id").alias(id_col), *key, *attrs, "load_dttm"
     )
     new_rows = stamped.where(F.col("_prev_id").isNull()).select(*key, *attrs, "load_dttm")
-    new_ids = assign_dense_ids(new_rows, id_col, key, work_path, start=top + 1)
+    new_ids = assign_dense_ids(new_rows, id_col, key, work_path, start=top + 1, ordered=False)
     return kept.unionByName(new_ids.select(id_col, *key, *attrs, "load_dttm"))
 
 

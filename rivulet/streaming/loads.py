@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import load_timestamp
-from rivulet.operators.merge import midnight, versioned_history
-from rivulet.operators.relational import pick_one
+from rivulet.operators.merge import midnight
 from rivulet.plans.bank import FEEDS, TRANSFER_COLS
 from rivulet.plans.marketplace import fact_by_natural_keys
 from rivulet.plans.rates import RATE_COLUMNS, parse_documents, rate_rows
@@ -161,18 +160,3 @@ def customer_report_stream(
     state = warehouse_stream(spark, orders_landing, others, state_dir, refresh_report=True)
     mart = spark.read.parquet(f"{state['root']}/mart")
     return mart.select(*STREAM_REPORT_COLUMNS)
-
-
-def transfer_history_columns() -> list[str]:
-    return [*TRANSFER_COLS, "updated_at", "status"]
-
-
-def versioned_transfers(rows: DataFrame) -> DataFrame:
-    """Batch form of the streaming transfer rule, for comparison."""
-    return versioned_history(rows, FEEDS["transfers"]["key"])
-
-
-def latest_valid_rates(docs: DataFrame) -> DataFrame:
-    """Batch form of the streaming rate rule: latest complete fetch per key."""
-    rows = rate_rows(docs).select(*RATE_COLUMNS, "fetched_at")
-    return pick_one(rows, ["date", "id"], ["fetched_at"], largest=True)

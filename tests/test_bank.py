@@ -29,13 +29,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, job, sql, drop):
+def test_matches_sql_statement(spark, data_root, job, sql, drop):
     only_spark, only_sql = mismatches(job(spark, data_root), data_root, sql, drop)
     assert not only_spark and not only_sql
 
 
 @pytest.mark.parametrize("job,sql,drop", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
-def test_odd_tables_match_reference_sql(spark, odd_root, job, sql, drop):
+def test_odd_tables_match_sql_statement(spark, odd_root, job, sql, drop):
     only_spark, only_sql = mismatches(job(spark, odd_root), odd_root, sql, drop)
     assert not only_spark and not only_sql
 

@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, job, sql):
+def test_matches_sql_statement(spark, data_root, job, sql):
     only_spark, only_sql = mismatches(job(spark, data_root), data_root, sql)
     assert not only_spark and not only_sql
 
 
-def test_odd_tables_match_reference_sql(spark, odd_root):
+def test_odd_tables_match_sql_statement(spark, odd_root):
     df = marketplace.customer_report_job(spark, odd_root)
     only_spark, only_sql = mismatches(df, odd_root, marketplace_sql.CUSTOMER_REPORT_SQL)
     assert not only_spark and not only_sql

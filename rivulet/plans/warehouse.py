@@ -224,14 +224,19 @@ def merge_with_previous(
     """Carry ids and load times of ``previous`` over to the re-derived rows.
 
     Rows already present keep their id; their ``load_dttm`` becomes the run time
-    if an attribute changed or a source row landed after ``prev_mark``. New rows
-    get dense ids above the current maximum.
+    if an attribute changed or a source row landed after ``prev_mark``. On a
+    first load ids are dense in natural-key order (the rows are written once so
+    the range sampling reads the copy, not the derivation). Later loads give new
+    rows ``top + 1 + monotonically_increasing_id()``: distinct, above every
+    existing id, computed in the same pass that writes the table.
     """
     spark = derived.sparkSession
     run_lit = load_timestamp(run_ts)
     if previous is None:
-        fresh = derived.withColumn("load_dttm", run_lit)
-        ids = assign_dense_ids(fresh, id_col, key, work_path, start=1)
+        fresh = derived.withColumn("load_dttm", run_lit).select(*key, *attrs, "load_dttm")
+        fresh.write.mode("overwrite").parquet(f"{work_path}/staged")
+        staged = spark.read.parquet(f"{work_path}/staged")
+        ids = assign_dense_ids(staged, id_col, key, f"{work_path}/ranged", start=1)
         return ids.select(id_col, *key, *attrs, "load_dttm")
     prev = previous.select(
         F.col(id_col).alias("_prev_id"),
@@ -242,15 +247,13 @@ def merge_with_previous(
     joined = derived.join(prev, key, "left")
     mark_lit = load_timestamp(prev_mark or EPOCH_MARK)
     touched = F.col("_prev_id").isNull() | _differs(attrs) | (F.col("max_landed") > mark_lit)
-    stamped = joined.withColumn(
-        "load_dttm", F.when(touched, run_lit).otherwise(F.col("_prev_load"))
-    )
-    kept = stamped.where(F.col("_prev_id").isNotNull()).select(
-        F.col("_prev_id").alias(id_col), *key, *attrs, "load_dttm"
+    fresh_id = F.lit(top + 1) + F.monotonically_increasing_id()
+    return joined.select(
+        F.coalesce(F.col("_prev_id"), fresh_id).alias(id_col),
+        *key,
+        *attrs,
+        F.when(touched, run_lit).otherwise(F.col("_prev_load")).alias("load_dttm"),
     )
-    new_rows = stamped.where(F.col("_prev_id").isNull()).select(*key, *attrs, "load_dttm")
-    new_ids = assign_dense_ids(new_rows, id_col, key, work_path, start=top + 1, ordered=False)
-    return kept.unionByName(new_ids.select(id_col, *key, *attrs, "load_dttm"))
 
 
 def build_fact(

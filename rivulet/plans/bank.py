@@ -23,6 +23,7 @@ from rivulet.operators.merge import (
 )
 from rivulet.operators.relational import assign_dense_ids, pick_one
 from rivulet.session import run_dir
+from rivulet.sources.delimited import read_csv_typed, write_csv
 from rivulet.sources.landing import read_table
 
 # Feed layouts: table, primary key, unique keys and declared string lengths.
@@ -383,21 +384,18 @@ CLIENT_FEED_SCHEMA = (
     "client_id long, client_name string, client_email string, client_phone string, "
     "client_address string, batch_date date"
 )
-CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "dateFormat": "yyyy-MM-dd"}
 
 
 def redelimit_client_feed(spark: SparkSession, root: str) -> DataFrame:
     """Client feed rewritten as ';'-delimited text, key first, and read back.
 
     Values holding ';', a quote or a line break are quoted; NULLs are written
-    unquoted-empty and empty strings as "", so both survive the round trip.
+    as \\N and empty strings as "", so both survive the round trip.
     """
     path = f"{run_dir(spark, 'clients_csv')}/clients"
     clients = feed(spark, root, "clients").select(*CLIENT_COLS, "batch_date")
-    clients.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return (spark.read.schema(CLIENT_FEED_SCHEMA).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    write_csv(clients, path, sep=";")
+    return read_csv_typed(spark, path, CLIENT_FEED_SCHEMA, sep=";", multiline=True)
 
 
 BASE_TABLES = ["clients", "securities", "currencies", "security_transactions", "bank_transactions"]

@@ -256,8 +256,23 @@ def merge_with_previous(
     )
 
 
+def source_key_map(
+    current_rows: DataFrame, dim: DataFrame, source_key: list[str], natural_key: list[str],
+    id_col: str,
+) -> DataFrame:
+    """Warehouse id of every current source record, found by its natural key.
+
+    The string-keyed join runs at dimension size; order rows then join this map
+    on (source_system, id) longs only.
+    """
+    return current_rows.select(*source_key, *natural_key).join(
+        dim.select(F.col(id_col).alias(f"_w_{id_col}"), *natural_key), natural_key
+    ).select(*source_key, f"_w_{id_col}")
+
+
 def build_fact(
     conformed_landed: DataFrame,
+    current: dict[str, DataFrame],
     d_provider: DataFrame,
     d_product: DataFrame,
     d_customer: DataFrame,
@@ -265,17 +280,25 @@ def build_fact(
     """Fact rows by warehouse ids; orders sharing a fact key collapse to one.
 
     The kept order is the one whose current row landed last, ties to the
-    greatest (source_system, order_id).
+    greatest (source_system, order_id). Orders whose natural keys are
+    incomplete find no id in the maps and drop out.
     """
-    src = conformed_landed.where(_complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK))
+    products = source_key_map(current["products"], d_product, PRODUCT_KEY, PRODUCT_NK, "product_id")
+    providers = source_key_map(current["providers"], d_provider, PROVIDER_KEY, PROVIDER_NK, "provider_id")
+    customers = source_key_map(current["customers"], d_customer, CUSTOMER_KEY, CUSTOMER_NK, "customer_id")
+    complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
+    src = conformed_landed.where(complete).select(
+        "source_system", "order_id", "product_id", "provider_id", "customer_id",
+        "order_created_date", "order_completion_date", "order_status", "landed_at",
+    )
     mapped = (
-        src.join(d_product.select("product_id", *PRODUCT_NK).withColumnRenamed("product_id", "_pid"), PRODUCT_NK)
-        .join(d_provider.select("provider_id", *PROVIDER_NK).withColumnRenamed("provider_id", "_vid"), PROVIDER_NK)
-        .join(d_customer.select("customer_id", *CUSTOMER_NK).withColumnRenamed("customer_id", "_cid"), CUSTOMER_NK)
+        src.join(products, PRODUCT_KEY)
+        .join(providers, PROVIDER_KEY)
+        .join(customers, CUSTOMER_KEY)
         .select(
-            F.col("_pid").alias("product_id"),
-            F.col("_vid").alias("provider_id"),
-            F.col("_cid").alias("customer_id"),
+            F.col("_w_product_id").alias("product_id"),
+            F.col("_w_provider_id").alias("provider_id"),
+            F.col("_w_customer_id").alias("customer_id"),
             "order_created_date",
             "order_completion_date",
             "order_status",
@@ -338,7 +361,7 @@ def load_warehouse(
     conformed.where(~complete).select("source_system", "order_id", "landed_at").write.mode(
         "overwrite"
     ).parquet(out.path("dropped_orders"))
-    fact = build_fact(conformed, dims["d_provider"], dims["d_product"], dims["d_customer"])
+    fact = build_fact(conformed, current, dims["d_provider"], dims["d_product"], dims["d_customer"])
     prev_fact = previous.read(spark, "f_order") if previous is not None else None
     merged = merge_with_previous(
         fact,

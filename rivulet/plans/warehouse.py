@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -334,6 +335,10 @@ def load_warehouse(
     out = Warehouse(out_root)
     prev_mark, tops = version_stats(spark, previous) if previous is not None else (None, {})
     current = current_sources(landing)
+    # The three record tables feed the conformed rows, the members and the id
+    # maps; keep their current state for the length of the load.
+    held = [current[n].persist(StorageLevel.MEMORY_AND_DISK) for n in ("products", "providers", "customers")]
+    current.update(zip(("products", "providers", "customers"), held))
     conformed = conform_sources(current, keep_landed=True)
     conformed.write.mode("overwrite").parquet(out.path("_conformed"))
     conformed = spark.read.parquet(out.path("_conformed"))
@@ -378,6 +383,8 @@ def load_warehouse(
         "order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"
     ).write.mode("overwrite").parquet(out.path("f_order"))
 
+    for df in held:
+        df.unpersist()
     removed_schema = "customer_id long, order_id long, load_dttm timestamp_ntz"
     if prev_fact is not None:
         gone = prev_fact.join(fact.select(*FACT_KEY), FACT_KEY, "left_anti").select(

@@ -23,6 +23,7 @@ customer report can recompute their customers.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -188,8 +189,17 @@ ID_COLUMNS = {"d_provider": "provider_id", "d_product": "product_id", "d_custome
               "f_order": "order_id"}
 
 
+_STATS: dict[str, tuple[dt.datetime | None, dict[str, int]]] = {}
+
+
 def version_stats(spark: SparkSession, wh: Warehouse) -> tuple[dt.datetime | None, dict[str, int]]:
-    """Latest load time over the four tables and each table's largest id, in one job."""
+    """Latest load time over the four tables and each table's largest id, in one job.
+
+    A warehouse version folder is written once and never changed, so its stats
+    are computed once per application.
+    """
+    if wh.root in _STATS:
+        return _STATS[wh.root]
     parts = [
         wh.read(spark, t).agg(
             F.lit(t).alias("t"), F.max("load_dttm").alias("m"), F.max(c).alias("top")
@@ -201,7 +211,8 @@ def version_stats(spark: SparkSession, wh: Warehouse) -> tuple[dt.datetime | Non
         union = union.unionByName(p)
     rows = union.collect()
     marks = [r.m for r in rows if r.m is not None]
-    return (max(marks) if marks else None), {r.t: (r.top or 0) for r in rows}
+    _STATS[wh.root] = (max(marks) if marks else None), {r.t: (r.top or 0) for r in rows}
+    return _STATS[wh.root]
 
 
 def _differs(cols) -> F.Column:
@@ -351,8 +362,9 @@ def load_warehouse(
         ("d_customer", "customer_id", CUSTOMER_NK, ["customer_address", "customer_birthday"],
          "shop_customers", "customers", CUSTOMER_KEY),
     ]
-    dims = {}
-    for table, id_col, nk, attrs, land_name, cur_name, skey in specs:
+
+    def load_dimension(spec) -> DataFrame:
+        table, id_col, nk, attrs, _, cur_name, skey = spec
         derived = dimension_members(conformed, current[cur_name], nk, attrs, skey)
         prev_df = previous.read(spark, table) if previous is not None else None
         merged = merge_with_previous(
@@ -360,34 +372,48 @@ def load_warehouse(
             top=tops.get(table, 0),
         )
         merged.write.mode("overwrite").parquet(out.path(table))
-        dims[table] = out.read(spark, table)
+        return out.read(spark, table)
 
-    complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
-    conformed.where(~complete).select("source_system", "order_id", "landed_at").write.mode(
-        "overwrite"
-    ).parquet(out.path("dropped_orders"))
-    fact = build_fact(conformed, current, dims["d_provider"], dims["d_product"], dims["d_customer"])
-    prev_fact = previous.read(spark, "f_order") if previous is not None else None
-    merged = merge_with_previous(
-        fact,
-        prev_fact,
-        FACT_KEY,
-        "order_id",
-        ["order_completion_date", "order_status"],
-        run_ts,
-        prev_mark,
-        out.path("_ids_f_order"),
-        top=tops.get("f_order", 0),
-    )
-    merged.select(
-        "order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"
-    ).write.mode("overwrite").parquet(out.path("f_order"))
+    # The three dimensions are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        dims = dict(zip([s[0] for s in specs], pool.map(load_dimension, specs)))
+
+    def write_dropped() -> None:
+        complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
+        conformed.where(~complete).select("source_system", "order_id", "landed_at").write.mode(
+            "overwrite"
+        ).parquet(out.path("dropped_orders"))
 
+    def write_fact() -> None:
+        fact = build_fact(conformed, current, dims["d_provider"], dims["d_product"], dims["d_customer"])
+        prev_fact = previous.read(spark, "f_order") if previous is not None else None
+        merged = merge_with_previous(
+            fact,
+            prev_fact,
+            FACT_KEY,
+            "order_id",
+            ["order_completion_date", "order_status"],
+            run_ts,
+            prev_mark,
+            out.path("_ids_f_order"),
+            top=tops.get("f_order", 0),
+        )
+        merged.select(
+            "order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"
+        ).write.mode("overwrite").parquet(out.path("f_order"))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dropped = pool.submit(write_dropped)
+        pool.submit(write_fact).result()
+        dropped.result()
     for df in held:
         df.unpersist()
+
     removed_schema = "customer_id long, order_id long, load_dttm timestamp_ntz"
-    if prev_fact is not None:
-        gone = prev_fact.join(fact.select(*FACT_KEY), FACT_KEY, "left_anti").select(
+    if previous is not None:
+        prev_fact = previous.read(spark, "f_order")
+        now = out.read(spark, "f_order").select(*FACT_KEY)
+        gone = prev_fact.join(now, FACT_KEY, "left_anti").select(
             "customer_id", "order_id", load_timestamp(run_ts).alias("load_dttm")
         )
         earlier = previous.read(spark, "f_order_removed")

@@ -148,3 +148,27 @@ def test_histories_equal_replay(spark, seed):
     assert got == _replay_versioned(rows)
     got = sorted((tuple(r) for r in tombstone_history(df, ["k"]).collect()), key=repr)
     assert got == _replay_versioned(rows, tombstone=True)
+
+
+def test_monthly_commits_equal_one_pass_and_resume(spark, data_root):
+    from rivulet.operators.merge import type1_history
+    from rivulet.plans.rates import rate_history, rate_rows
+    from rivulet.session import run_dir
+    from rivulet.sources.landing import read_table
+
+    state = run_dir(spark, "bank_commits_test")
+    paths = bank.load_bank_batches(spark, data_root, state)
+    good = {n: spark.read.parquet(f"{paths['classified']}/classified_{n}").where("reason is null").drop("reason")
+            for n in bank.FEEDS}
+    expected = {
+        "clients": type1_history(good["clients"], ["client_id"], bank.FEEDS["clients"]["attrs"]),
+        "securities": type1_history(good["securities"], ["security_id"], bank.FEEDS["securities"]["attrs"]),
+        "currencies": rate_history(rate_rows(read_table(spark, data_root, "rate_documents"))),
+        "security_transactions": versioned_history(good["trades"], bank.FEEDS["trades"]["key"]),
+        "bank_transactions": versioned_history(good["transfers"], bank.FEEDS["transfers"]["key"]),
+    }
+    for table, df in expected.items():
+        got = spark.read.parquet(paths[table]).select(*df.columns)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, df.collect())), table
+    again = bank.load_bank_batches(spark, data_root, state)
+    assert again == paths

@@ -8,8 +8,6 @@ position, so no window holds a whole class in one task.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -250,7 +248,3 @@ def smote(
         .alias(vec_col),
     )
     return real.unionByName(synth)
-
-
-def ceil_share(n: int, share: float) -> int:
-    return int(math.ceil(share * n))

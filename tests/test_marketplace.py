@@ -2,10 +2,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.plans import marketplace, marketplace_sql
-from rivulet.plans.report import customer_report, write_mart
+from rivulet.plans.report import customer_report
 from rivulet.plans.warehouse import load_warehouse
 from rivulet.session import run_dir
 from tests.oracle import mismatches

@@ -2,7 +2,6 @@ import datetime as dt
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from rivulet.operators.merge import versioned_history
 from rivulet.plans.bank import FEEDS, TRANSFER_COLS

@@ -187,8 +187,15 @@ def encode_flag_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_religion_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Religion and its merged class per flag record."""
-    return flags(spark, root).select("name", "religion", merged_class("religion").alias("merged_label"))
+    """Religion and its merged class per flag record name.
+
+    Repeats of a name with the same religion collapse; a name whose records
+    disagree on the religion is left out, as in the feature encoding.
+    """
+    pairs = flags(spark, root).select("name", "religion").distinct()
+    single = pairs.groupBy("name").count().where("count = 1").select("name")
+    return pairs.join(single, "name", "left_semi").select(
+        "name", "religion", merged_class("religion").alias("merged_label"))
 
 
 def _split(spark: SparkSession, root: str, stratified: bool) -> DataFrame:

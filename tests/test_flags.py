@@ -60,3 +60,11 @@ def test_smote_counts(spark, data_root):
     largest = max(real.values())
     for c, n in real.items():
         assert n + counts.get((c, True), 0) == largest
+
+
+def test_merged_classes_one_row_per_name_on_odd_rows(spark, odd_root):
+    rows = flags.merge_religion_classes(spark, odd_root).collect()
+    names = [r.name for r in rows]
+    assert len(names) == len(set(names))
+    mapping = {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 4, 6: 5, 7: 3}
+    assert all(r.merged_label == mapping.get(r.religion, r.religion) for r in rows)

@@ -489,6 +489,7 @@ def _rates_with_fetch(rows: DataFrame) -> DataFrame:
     """Rate history that keeps each row's fetch time for later months."""
     from rivulet.plans.rates import RATE_COLUMNS
 
+    rows = rows.distinct()
     fetches = rows.select("date", "id", "fetched_at").distinct()
     w = Window.partitionBy("date", "id").orderBy("fetched_at")
     nxt = fetches.withColumn("_next", F.lead("fetched_at").over(w))

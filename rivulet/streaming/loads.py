@@ -18,7 +18,7 @@ from rivulet.functions.columns import load_timestamp
 from rivulet.operators.merge import midnight
 from rivulet.plans.bank import FEEDS, TRANSFER_COLS
 from rivulet.plans.marketplace import fact_by_natural_keys
-from rivulet.plans.rates import RATE_COLUMNS, parse_documents, rate_rows
+from rivulet.plans.rates import RATE_COLUMNS, latest_rates, parse_documents, rate_rows
 from rivulet.plans.report import refresh_mart
 from rivulet.plans.warehouse import Warehouse, load_warehouse
 from rivulet.streaming.versioned import VersionedTable, run_versioned
@@ -77,9 +77,7 @@ def rate_stream_parse(
         rows = rate_rows(docs).select(*RATE_COLUMNS, "fetched_at")
         if previous is not None:
             rows = spark.read.parquet(previous).unionByName(rows)
-        latest = rows.groupBy("date", "id").agg(F.max("fetched_at").alias("_last"))
-        current = rows.join(latest, ["date", "id"]).where(F.col("fetched_at") == F.col("_last")).drop("_last")
-        current.write.mode("overwrite").parquet(new_path)
+        latest_rates(rows).write.mode("overwrite").parquet(new_path)
 
     table = run_versioned(stream, VersionedTable(spark, f"{state_dir}/currencies"), apply,
                           f"{state_dir}/_checkpoint")

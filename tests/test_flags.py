@@ -68,3 +68,25 @@ def test_merged_classes_one_row_per_name_on_odd_rows(spark, odd_root):
     assert len(names) == len(set(names))
     mapping = {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 4, 6: 5, 7: 3}
     assert all(r.merged_label == mapping.get(r.religion, r.religion) for r in rows)
+
+
+def test_reloaded_forest_scores_like_the_fitted_one(spark, data_root):
+    from pyspark.ml.classification import RandomForestClassificationModel
+    from pyspark.ml.functions import vector_to_array
+
+    from rivulet.session import run_dir
+
+    parts, _ = flags.stratified_parts(spark, data_root)
+    model = flags.fitted_models(spark, parts, ["forest"])["forest"]
+    path = f"{run_dir(spark, 'forest_test')}/model"
+    model.write().overwrite().save(path)
+    loaded = RandomForestClassificationModel.load(path)
+    rows = flags._vec(flags.scaled_parts(parts), "merged_label")
+
+    def scored(m):
+        out = m.transform(rows).select("name", "prediction", vector_to_array("probability").alias("p"))
+        return {r.name: (r.prediction, tuple(r.p)) for r in out.collect()}
+
+    a, b = scored(model), scored(loaded)
+    assert a == b
+    assert all(math.isclose(sum(p), 1.0) for _, p in a.values())

@@ -20,6 +20,8 @@ HASH_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -72,9 +74,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, letters_only: bool = False) -> Words:
+    """Words of each text. ``letters_only`` also cuts at ASCII punctuation and folds A-Z to a-z."""
     data, bounds = utf8(column)
-    blank = _BLANK[data]
+    if letters_only:
+        data = _LOWER[data]
+    blank = (_NO_LETTER if letters_only else _BLANK)[data]
     begins, ends = ~blank, ~blank
     if len(data):
         inner = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]

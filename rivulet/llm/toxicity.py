@@ -53,15 +53,21 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(numbers.astype(np.int64), BIAS + 1), np.concatenate(owners)
 
 
-def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.ndarray:
-    """Weights of all features after ``settings.passes`` passes in the given order."""
+def distinct_features(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct feature numbers of each text."""
     number, owner = features(texts)
     key = np.unique(owner << FEATURE_BITS | number)
-    owner, number = key >> FEATURE_BITS, key & ((1 << FEATURE_BITS) - 1)
-    common = np.bincount(number)[number] >= settings.min_texts
-    owner, number = owner[common], number[common]
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    rows = [np.append(number[a:b], BIAS) for a, b in zip(bounds, bounds[1:])]
+    bounds = np.searchsorted(key >> FEATURE_BITS, np.arange(len(texts) + 1))
+    number = (key & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
+    return [number[a:b].copy() for a, b in zip(bounds, bounds[1:])]
+
+
+def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> np.ndarray:
+    """Weights of all features after ``settings.passes`` passes over the rows in their order."""
+    texts = np.zeros(1 << FEATURE_BITS, np.int32)
+    for row in rows:
+        texts[row] += 1
+    rows = [np.append(row[texts[row] >= settings.min_texts], BIAS) for row in rows]
     z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
 
     def weights(at):
@@ -79,7 +85,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.ndarray
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, settings: Settings = Settings()
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, settings: Settings = Settings()
 ) -> np.ndarray:
     """Feature weights learned from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
@@ -96,15 +102,13 @@ def fit_toxicity(
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            rows = pa.Table.from_batches(held)
-            texts = rows.column("text").cast(pa.large_string()).combine_chunks()
-            weights = train(texts, rows.column("toxic").to_numpy(), settings)
-            used = np.flatnonzero(weights)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array(weights[used])], ["feature", "weight"]
-            )
+        rows, labels = [], []
+        for batch in small_batches(batches, "text"):
+            rows += distinct_features(batch.column("text"))
+            labels += batch.column("toxic").to_pylist()
+        weights = train(rows, np.array(labels), settings)
+        used = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(weights[used])], ["feature", "weight"])
 
     learned = (
         sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")

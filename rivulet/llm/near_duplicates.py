@@ -176,21 +176,18 @@ def verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: flo
     return texts.mapInArrow(compare, "a long, b long")
 
 
-def candidates(members: DataFrame, hubs: int | None, salt: int) -> DataFrame:
+def candidates(members: DataFrame, hubs: int, salt: int) -> DataFrame:
     """Pairs (a, b) to compare among ``members`` (band key, doc_id, sketch, component).
 
     Every member of a key is paired with up to ``hubs`` members of other components, picked
-    by a salted hash; with None, with all of them. Pairs whose sketches are too far apart
-    to reach the similarity are left out by the join itself.
+    by a salted hash. Pairs whose sketches are too far apart to reach the similarity are
+    left out by the join itself.
     """
     order = F.xxhash64("key", "doc_id", F.lit(salt))
-    if hubs is None:
-        chosen = members
-    else:
-        chosen = (
-            members.groupBy("key", F.pmod(order, F.lit(hubs)).alias("slot"))
-            .agg(F.min_by(F.struct("doc_id", "sketch", "component"), order).alias("hub")).select("key", "hub.*")
-        )
+    chosen = (
+        members.groupBy("key", F.pmod(order, F.lit(hubs)).alias("slot"))
+        .agg(F.min_by(F.struct("doc_id", "sketch", "component"), order).alias("hub")).select("key", "hub.*")
+    )
     left, right = members.alias("l"), chosen.alias("r")
     near = F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= SKETCH_GAP
     other = F.col("l.component") != F.col("r.component")
@@ -209,10 +206,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
     columns are ignored.
 
     Equal texts are first reduced to one representative. Then candidates are compared in
-    steps: each member of a band key with one other member, then with up to four of other
-    components, and at last with every member of another component. A large group of
-    copies has merged by then, so the last step is left with what really differs, and no
-    group is ever expanded into all its pairs.
+    steps: each member of a band key with one other member, then with more and more
+    members of other components, until a step finds no new link or ``hubs`` ends. So the
+    number of comparisons grows with the members of a key and not with their pairs, and a
+    large group of copies merges early. Texts in a group stay apart only if each is below
+    the similarity to all those it met, over ``BANDS`` keys and up to sum(``hubs``) in each.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
 
@@ -230,18 +228,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
     )
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = written(keyed.join(crowded, "key").withColumn("component", F.col("doc_id")), "members")
-    links = found = None
+    found = spark.createDataFrame([], "node long, component long")
     for step, count in enumerate(hubs):
-        pairs = written(candidates(members, count, step), f"pairs-{step}")
-        near = written(verified(pairs, docs, idf, similarity), f"links-{step}")
-        links = near if links is None else links.union(near)
-        found = components(links)
-        if count is not None:
+        if step:
             # Keys whose members are all in one component are settled.
             named = members.drop("component").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             named = named.withColumn("component", F.coalesce("component", "doc_id"))
             mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             members = written(named.join(mixed.where("x <> y").select("key"), "key"), f"members-{step}")
+        pairs = written(candidates(members, count, step), f"pairs-{step}")
+        near = written(verified(pairs, docs, idf, similarity), f"links-{step}")
+        if near.isEmpty():
+            break
+        found = components(near.union(found.select("node", "component")))
     classes = equal.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_id"), "n_copies"
     )

@@ -27,6 +27,7 @@ BUCKET_BITS = 18
 #: Sample bits in which two texts of similarity 0.8 differ more often once in some ten thousand.
 SKETCH_GAP = 11
 SAMPLE_BYTES = 1 << 20
+MAP_BITS = 25
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,6 +154,31 @@ def weighted_jaccard(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
     return shared / np.maximum(total - shared, 1e-300)
 
 
+def with_known_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id may be in ``ids`` (doc_id), without a shuffle of ``docs``.
+
+    The ids set bits in a map of fixed size, which is broadcast. Some other rows pass too,
+    so a join must follow; it then moves only a few texts that it doesn't need.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MAP_BITS))
+    marks = (
+        ids.select(F.floor(place / 8).cast("int").alias("at"), F.pow(F.lit(2), place % 8).cast("int").alias("bit"))
+        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    )
+    known = np.zeros(1 << MAP_BITS - 3, np.uint8)
+    known[marks.column("at").to_numpy()] = marks.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            met = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(met.astype(bool)))
+
+    rows = docs.select("doc_id", "text", place.alias("place")).where("doc_id is not null")
+    return rows.mapInArrow(keep, "doc_id long, text string")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose texts have at least this weighted Jaccard similarity.
 
@@ -162,7 +188,7 @@ def verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: flo
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     text_of = lambda end: F.min(F.when(F.col("doc_id") == F.col(end), F.col("text")))
     texts = (
-        ends.join(docs.select("doc_id", "text"), "doc_id")
+        ends.join(with_known_ids(docs, ends), "doc_id")
         .groupBy("a", "b").agg(text_of("a").alias("left"), text_of("b").alias("right"))
     )
 
@@ -196,7 +222,7 @@ def candidates(members: DataFrame, hubs: int, salt: int) -> DataFrame:
     ).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple = (1, 4, 16)) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple = (1, 4)) -> DataFrame:
     """Class of near-duplicates of each document of ``docs`` (doc_id, text).
 
     Returns doc_id, class_id (the smallest id in the class) and n_copies (documents with

@@ -8,6 +8,8 @@ position, so no window holds a whole class in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -135,30 +137,44 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_neighbours(
-    df: DataFrame, class_col: str, id_col: str, vec_col: str, k: int
+    df: DataFrame, class_col: str, id_col: str, vec_col: str, k: int, block_rows: int = 1000
 ) -> DataFrame:
-    """Per row the features of its ``k`` nearest same-class rows (Euclidean),
-    computed exactly with NumPy per class (``k`` lowered to n_c - 1).
+    """Per row the features of its ``k`` nearest same-class rows (Euclidean), ties by id.
 
-    Each class is handled by one task, so callers keep this for classes of
-    bounded size and use ``lsh_neighbours`` beyond it.
+    A class is cut into blocks of about ``block_rows`` rows, and each pair of its blocks is
+    compared on its own. A task holds two blocks and returns the best ``k`` of each row; the
+    best of those are the row's neighbours. ``k`` is lowered where a class has fewer rows.
     """
-    schema = f"{id_col} string, neighbours array<array<double>>"
-
-    def knn(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.array(pdf[vec_col].tolist(), dtype=float)
-        n = len(x)
-        kk = min(k, n - 1)
-        if kk <= 0:
-            return pd.DataFrame({id_col: pdf[id_col].astype(str), "neighbours": [[] for _ in range(n)]})
-        sq = (x * x).sum(axis=1)
-        dist = sq[:, None] + sq[None, :] - 2.0 * x @ x.T
-        np.fill_diagonal(dist, np.inf)
-        ids = pdf[id_col].astype(str).to_numpy()
-        order = np.lexsort((np.broadcast_to(ids, (n, n)), dist), axis=1)[:, :kk]
-        return pd.DataFrame({id_col: ids, "neighbours": [x[row].tolist() for row in order]})
-
-    return df.select(class_col, id_col, vec_col).groupBy(class_col).applyInPandas(knn, schema)
+    rows = df.select(class_col, F.col(id_col).cast("string").alias("_id"), F.col(vec_col).alias("_v"))
+    sizes = rows.groupBy(class_col).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("_blocks"))
+    blocks = (
+        rows.join(F.broadcast(sizes), class_col)
+        .groupBy(class_col, F.pmod(F.xxhash64("_id"), F.col("_blocks")).alias("_block"))
+        .agg(F.collect_list("_id").alias("ids"), F.collect_list("_v").alias("vectors"))
+    )
+    other = blocks.select(class_col, F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"))
+    met = blocks.drop("_block").join(other, class_col).drop(class_col)
+
+    def nearest(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in pairs:
+            for ids, vectors, other_ids, other_vectors in pdf.itertuples(index=False):
+                x, y = (np.array(v.tolist(), dtype=float) for v in (vectors, other_vectors))
+                names, others = ids.astype(str), other_ids.astype(str)
+                dist = np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * x @ y.T, 0)
+                dist[names[:, None] == others[None, :]] = np.inf
+                best = np.lexsort((np.broadcast_to(others, dist.shape), dist), axis=1)[:, :k]
+                row, rank = np.nonzero(np.isfinite(np.take_along_axis(dist, best, axis=1)))
+                at = best[row, rank]
+                yield pd.DataFrame({"_id": names[row], "_d": dist[row, at], "_nb": others[at], "_nv": y[at].tolist()})
+
+    found = met.select("ids", "vectors", "other_ids", "other_vectors").mapInPandas(
+        nearest, "_id string, _d double, _nb string, _nv array<double>"
+    )
+    return found.groupBy(F.col("_id").alias(id_col)).agg(
+        F.transform(
+            F.slice(F.array_sort(F.collect_list(F.struct("_d", "_nb", "_nv"))), 1, k), lambda n: n["_nv"]
+        ).alias("neighbours")
+    )
 
 
 def lsh_neighbours(
@@ -199,7 +215,7 @@ def lsh_neighbours(
 
 def smote(
     rows: DataFrame, class_col: str, id_col: str, vec_col: str, work_path: str,
-    k: int = 5, seed: int = 42, exact_limit: int = 20000, approximate: bool = False,
+    k: int = 5, seed: int = 42, approximate: bool = False,
 ) -> DataFrame:
     """Grow every class to the largest class's size with points x + u (y - x).
 
@@ -211,8 +227,7 @@ def smote(
     ranked = within_class_rank(rows, class_col, id_col, seed, work_path)
     sizes = ranked.groupBy(class_col).agg(F.count(F.lit(1)).alias("n_c"))
     largest = sizes.agg(F.max("n_c")).first()[0]
-    biggest_class = sizes.agg(F.max("n_c")).first()[0]
-    if approximate or biggest_class > exact_limit:
+    if approximate:
         nbrs = lsh_neighbours(rows, class_col, id_col, vec_col, k, seed)
     else:
         nbrs = exact_neighbours(rows, class_col, id_col, vec_col, k)

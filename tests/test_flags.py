@@ -90,3 +90,24 @@ def test_reloaded_forest_scores_like_the_fitted_one(spark, data_root):
     a, b = scored(model), scored(loaded)
     assert a == b
     assert all(math.isclose(sum(p), 1.0) for _, p in a.values())
+
+
+def test_neighbours_in_blocks_equal_brute_force(spark):
+    import numpy as np
+
+    from rivulet.operators.features import exact_neighbours
+
+    rng = np.random.default_rng(3)
+    points = {f"p{i}": (i % 3 == 0, rng.integers(0, 6, 3).astype(float).tolist()) for i in range(60)}
+    rows = [(name, int(side), vector) for name, (side, vector) in points.items()]
+    found = exact_neighbours(
+        spark.createDataFrame(rows, "name string, c int, v array<double>"), "c", "name", "v", 4, block_rows=7
+    )
+    for row in found.collect():
+        side, own = points[row["name"]]
+        others = sorted(
+            (sum((a - b) ** 2 for a, b in zip(own, v)), name)
+            for name, (s, v) in points.items() if s == side and name != row["name"]
+        )
+        assert row["neighbours"] == [points[name][1] for _, name in others[:4]]
+    assert found.count() == 60

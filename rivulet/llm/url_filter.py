@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import run_dir
 from rivulet.sources.landing import read_table
 
 #: Characters that a model looks back on.
@@ -54,6 +55,13 @@ def grams(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: padded.substr(at, F.lit(ORDER + 1)))
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a file in the shared run folder, for tables that several steps read."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def character_ratios(urls: DataFrame) -> DataFrame:
     """ln(allow / block probability) for each gram of ``urls`` (text, side, pages).
 
@@ -65,6 +73,7 @@ def character_ratios(urls: DataFrame) -> DataFrame:
         urls.select("side", "pages", F.explode(grams(F.col("text"))).alias("gram")).groupBy("gram")
         .agg(*(F.sum(F.when(F.col("side") == s, F.col("pages")).otherwise(0)).alias(s) for s in SIDES))
     )
+    counts = written(counts, "url-grams")
     chance = {s: F.lit(1 / 256) for s in SIDES}
     table = counts
     for order in range(ORDER + 1):
@@ -134,6 +143,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         .join(ratios, "gram").groupBy("host", "path")
         .agg(F.avg("ratio").alias("score"), F.first("side").alias("side"), F.first("pages").alias("pages"))
     )
+    scored = written(scored, "url-scores")
     least = threshold(scored.where(held_out))
     verdict = F.coalesce("__rule.verdict", F.when(F.col("score") >= least, "allow").otherwise("block"))
     return ruled.join(scored.select("host", "path", "score"), ["host", "path"]).select(

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
@@ -26,6 +26,7 @@ BANDS, ROWS = 12, 3
 BUCKET_BITS = 18
 #: Sample bits in which two texts of similarity 0.8 differ more often once in some ten thousand.
 SKETCH_GAP = 11
+PARITY_WORDS = 8
 SAMPLE_BYTES = 1 << 20
 MAP_BITS = 25
 
@@ -115,18 +116,46 @@ def samples(owner: np.ndarray, value: np.ndarray, weight: np.ndarray, texts: int
     return out
 
 
+def parities(owner: np.ndarray, value: np.ndarray, times: np.ndarray, texts: int) -> np.ndarray:
+    """``PARITY_WORDS`` x 64 bits a text: whether a hash cell holds an odd number of its shingles.
+
+    What two texts share cancels out, so the bits that differ tell how many shingles do.
+    """
+    cells = PARITY_WORDS * 64
+    first = np.repeat(np.cumsum(times) - times, times)
+    drawn = mix(np.repeat(value, times) + (np.arange(len(first)) - first + 1).astype(np.uint64))
+    held = np.bincount(np.repeat(owner, times) * cells + (drawn % np.uint64(cells)).astype(np.int64), minlength=texts * cells)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64).reshape(texts, PARITY_WORDS)
+
+
+SKETCH = "struct<bits:long,parity:array<long>,weight:double,least:double>"
+
+
 def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """(doc_id, digest of the text, sketch of one bit a sample, keys of all bands) in one narrow pass."""
+    """(doc_id, digest of the text, sketch, keys of all bands) in one narrow pass.
+
+    A sketch holds one bit of each sample, the parities, and the sum and the least of the
+    weights of the text's shingles.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", SAMPLE_BYTES):
             texts = batch.column("text").fill_null("")
             owner, value, times = shingles(texts)
-            drawn = samples(owner, value, times * shared.value[bucket(value)], len(texts))
-            sketch = np.zeros(len(texts), np.int64)
+            weight = shared.value[bucket(value)]
+            drawn = samples(owner, value, times * weight, len(texts))
+            bits = np.zeros(len(texts), np.int64)
             for k in range(drawn.shape[1]):
-                sketch |= (drawn[:, k] & np.uint64(1)).astype(np.int64) << k
+                bits |= (drawn[:, k] & np.uint64(1)).astype(np.int64) << k
+            parity = parities(owner, value, times, len(texts))
+            total = np.bincount(owner, times * weight, minlength=len(texts))
+            least = np.ones(len(texts))
+            np.minimum.at(least, owner, weight)
+            sketch = pa.StructArray.from_arrays(
+                [pa.array(bits), pa.array(list(parity), pa.list_(pa.int64())), pa.array(total), pa.array(least)],
+                ["bits", "parity", "weight", "least"],
+            )
             keys = np.zeros((len(texts), BANDS), np.uint64)
             for row in range(ROWS):
                 keys = mix(keys + drawn[:, row::ROWS] + np.uint64(1))
@@ -134,11 +163,11 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
             bands = [k if f else [] for k, f in zip(keys.view(np.int64).tolist(), filled)]
             digest = [hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digest), pa.array(sketch), pa.array(bands, pa.list_(pa.int64()))],
+                [batch.column("doc_id"), pa.array(digest), sketch, pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "digest", "sketch", "keys"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, sketch long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id long, digest binary, sketch {SKETCH}, keys array<long>")
 
 
 def weighted_jaccard(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
@@ -202,7 +231,23 @@ def verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, similarity: flo
     return texts.mapInArrow(compare, "a long, b long")
 
 
-def candidates(members: DataFrame, hubs: int, salt: int) -> DataFrame:
+def may_be_near(left: Column, right: Column, similarity: float) -> Column:
+    """Whether two sketches allow the similarity; wrongly false about once in ten thousand.
+
+    Texts of that similarity differ in at most (1 - s) / (1 + s) of their summed weights. That
+    over the least weight bounds how many shingles differ, and so how many parities do:
+    the expected number and four standard deviations.
+    """
+    cells = PARITY_WORDS * 64
+    weight = (left["weight"] + right["weight"]) * ((1 - similarity) / (1 + similarity))
+    load = weight / F.least(left["least"], right["least"]) / cells
+    fade = F.exp(load * -4)
+    most = cells / 2 * (1 - F.sqrt(fade)) + 4 * F.sqrt(cells * F.greatest((1 - fade) / 4 - load * fade, F.lit(0)))
+    apart = sum(F.bit_count(left["parity"][k].bitwiseXOR(right["parity"][k])) for k in range(PARITY_WORDS))
+    return (F.bit_count(left["bits"].bitwiseXOR(right["bits"])) <= SKETCH_GAP) & (apart <= most + 1)
+
+
+def candidates(members: DataFrame, hubs: int, salt: int, similarity: float) -> DataFrame:
     """Pairs (a, b) to compare among ``members`` (band key, doc_id, sketch, component).
 
     Every member of a key is paired with up to ``hubs`` members of other components, picked
@@ -215,14 +260,14 @@ def candidates(members: DataFrame, hubs: int, salt: int) -> DataFrame:
         .agg(F.min_by(F.struct("doc_id", "sketch", "component"), order).alias("hub")).select("key", "hub.*")
     )
     left, right = members.alias("l"), chosen.alias("r")
-    near = F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= SKETCH_GAP
+    near = may_be_near(F.col("l.sketch"), F.col("r.sketch"), similarity)
     other = F.col("l.component") != F.col("r.component")
     return left.join(right, (F.col("l.key") == F.col("r.key")) & other & near).select(
         F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
     ).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple = (1, 4)) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple = (1, 4, 32)) -> DataFrame:
     """Class of near-duplicates of each document of ``docs`` (doc_id, text).
 
     Returns doc_id, class_id (the smallest id in the class) and n_copies (documents with
@@ -249,11 +294,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
     equal = signed.groupBy("digest").agg(
         F.min_by(F.struct("doc_id", "sketch", "keys"), "doc_id").alias("first"), F.count("*").alias("n_copies")
     ).select("digest", "first.*", "n_copies")
-    keyed = equal.select("doc_id", "sketch", F.posexplode("keys").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("key"), "doc_id", "sketch"
+    keyed = equal.select("doc_id", F.posexplode("keys").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("key"), "doc_id"
     )
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = written(keyed.join(crowded, "key").withColumn("component", F.col("doc_id")), "members")
+    sketched = keyed.join(crowded, "key").join(equal.select("doc_id", "sketch"), "doc_id")
+    members = written(sketched.withColumn("component", F.col("doc_id")), "members")
     found = spark.createDataFrame([], "node long, component long")
     for step, count in enumerate(hubs):
         if step:
@@ -262,7 +308,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
             named = named.withColumn("component", F.coalesce("component", "doc_id"))
             mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             members = written(named.join(mixed.where("x <> y").select("key"), "key"), f"members-{step}")
-        pairs = written(candidates(members, count, step), f"pairs-{step}")
+        pairs = written(candidates(members, count, step, similarity), f"pairs-{step}")
         near = written(verified(pairs, docs, idf, similarity), f"links-{step}")
         if near.isEmpty():
             break

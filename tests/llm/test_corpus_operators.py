@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import mixing, near_duplicates, packing, repeated_passages
 from rivulet.llm.components import components
@@ -47,6 +49,22 @@ def test_samples_agree_as_often_as_texts_are_similar():
     assert abs(equal - np.minimum(weight, other).sum() / np.maximum(weight, other).sum()) < 0.04
 
 
+def test_sketches_keep_near_pairs_and_rule_out_far_ones(spark):
+    # Made-up texts: one base and copies with more and more changed words.
+    rng = random.Random(4)
+    base = [f"word{k}" for k in range(300)]
+    texts = [" ".join(f"new{i}" if k in changed else w for k, w in enumerate(base))
+             for i in range(60) for changed in [set(rng.sample(range(300), i))]]
+    idf = np.full(1 << near_duplicates.BUCKET_BITS, 0.69, np.float32)
+    signed = near_duplicates.signatures(table(spark, texts), idf)
+    left, right = signed.where("doc_id = 0").alias("l"), signed.alias("r")
+    near = near_duplicates.may_be_near(F.col("l.sketch"), F.col("r.sketch"), 0.8)
+    passed = {r.doc_id for r in left.join(right, near).select("r.doc_id").collect()}
+    likeness = near_duplicates.weighted_jaccard(pa.array([x for t in texts for x in (texts[0], t)]), idf)
+    assert {i for i, s in enumerate(likeness) if s >= 0.8} <= passed
+    assert not {i for i, s in enumerate(likeness) if s < 0.6} & passed
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 3), (5, 6), (7, 7), (20, 19), (19, 18), (18, 17), (17, 16), (16, 15)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))

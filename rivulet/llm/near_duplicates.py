@@ -29,6 +29,8 @@ SKETCH_GAP = 11
 PARITY_WORDS = 8
 SAMPLE_BYTES = 1 << 20
 MAP_BITS = 25
+#: Members of a key that one task compares with all others of the key.
+BLOCK = 1_000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -267,6 +269,24 @@ def candidates(members: DataFrame, hubs: int, salt: int, similarity: float) -> D
     ).distinct()
 
 
+def all_candidates(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of ``members`` that share a key, but no component, and may be near.
+
+    The members of a key are dealt into blocks of about ``BLOCK``, and each block meets the
+    whole key, so a crowded key is spread over many tasks. Only sketches are compared.
+    """
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "key")
+    left = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("l")
+    right = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
+    same = (F.col("l.key") == F.col("r.key")) & (F.col("l.block") == F.col("r.block"))
+    other = (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.component") != F.col("r.component"))
+    near = may_be_near(F.col("l.sketch"), F.col("r.sketch"), similarity)
+    return left.join(right, same & other & near).select(
+        F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")
+    ).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple = (1, 4, 32)) -> DataFrame:
     """Class of near-duplicates of each document of ``docs`` (doc_id, text).
 
@@ -278,10 +298,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
 
     Equal texts are first reduced to one representative. Then candidates are compared in
     steps: each member of a band key with one other member, then with more and more
-    members of other components, until a step finds no new link or ``hubs`` ends. So the
-    number of comparisons grows with the members of a key and not with their pairs, and a
-    large group of copies merges early. Texts in a group stay apart only if each is below
-    the similarity to all those it met, over ``BANDS`` keys and up to sum(``hubs``) in each.
+    members of other components, until a step finds no new link or ``hubs`` ends. That
+    merges large groups of copies early, with few comparisons. The last step compares all
+    pairs that share a key and are still in different components, so ``hubs`` changes the
+    work and not the result.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
 
@@ -301,18 +321,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, hubs: tuple
     sketched = keyed.join(crowded, "key").join(equal.select("doc_id", "sketch"), "doc_id")
     members = written(sketched.withColumn("component", F.col("doc_id")), "members")
     found = spark.createDataFrame([], "node long, component long")
-    for step, count in enumerate(hubs):
+    compared = spark.createDataFrame([], "a long, b long")
+    merging = True
+    for step, count in enumerate((*hubs, None)):
+        if count and not merging:
+            continue
         if step:
             # Keys whose members are all in one component are settled.
             named = members.drop("component").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             named = named.withColumn("component", F.coalesce("component", "doc_id"))
             mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             members = written(named.join(mixed.where("x <> y").select("key"), "key"), f"members-{step}")
-        pairs = written(candidates(members, count, step, similarity), f"pairs-{step}")
+        met = candidates(members, count, step, similarity) if count else all_candidates(members, similarity)
+        pairs = written(met.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
         near = written(verified(pairs, docs, idf, similarity), f"links-{step}")
-        if near.isEmpty():
-            break
-        found = components(near.union(found.select("node", "component")))
+        compared = compared.union(pairs)
+        merging = not near.isEmpty()
+        if merging:
+            found = components(near.union(found.select("node", "component")))
     classes = equal.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_id"), "n_copies"
     )

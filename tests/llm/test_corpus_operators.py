@@ -39,6 +39,28 @@ def test_near_duplicates(spark, corpus):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_every_pair_that_shares_a_key_is_compared(spark):
+    # Made-up texts around one shared passage, which crowds the keys; some have a close partner.
+    rng = random.Random(3)
+    word = lambda: f"word{rng.randrange(10**9)}"
+    passage, texts = [word() for _ in range(200)], []
+    for k in range(120):
+        own = [word() for _ in range(20)]
+        texts.append(" ".join(passage + own))
+        if k % 2:
+            texts.append(" ".join(passage + own[:12] + [word() for _ in range(8)]))
+    docs = table(spark, texts)
+    idf = near_duplicates.document_frequencies(docs)
+    a, b = np.triu_indices(len(texts), 1)
+    near = near_duplicates.weighted_jaccard(pa.array([texts[k] for k in np.stack([a, b], 1).ravel()]), idf) >= 0.8
+    links = spark.createDataFrame(list(zip(a[near].tolist(), b[near].tolist())), "a long, b long")
+    linked = dict(map(tuple, components(links).collect()))
+    assert 60 <= near.sum() < 200
+    for hubs in ((), (1,)):
+        found = near_duplicates.near_duplicate_classes(docs, hubs=hubs).collect()
+        assert {r.doc_id: r.class_id for r in found} == {k: linked.get(k, k) for k in range(len(texts))}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(0)
     value = rng.integers(0, 1 << 63, 400).astype(np.uint64)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm.mixing import LANGUAGE_WEIGHTS, fit_mixture, mixed
 from rivulet.llm.near_duplicates import near_duplicate_classes
-from rivulet.llm.packing import pack_documents
+from rivulet.llm.packing import pack_tokens
 from rivulet.llm.pseudonyms import with_pseudonyms
 from rivulet.llm.quality import fit_quality_model, with_quality
 from rivulet.session import run_dir
@@ -43,7 +43,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return pack_documents(docs)
+    return pack_tokens(docs)
 
 
 STAGES = [

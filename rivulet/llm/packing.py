@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
-Lengths are UTF-8 bytes, the tokens of a byte-level model, unless the caller gives a
-column with other token counts.
+Lengths are tokens of a byte-level byte-pair vocabulary. A caller with another model gives
+a column with its token counts; without one, UTF-8 bytes are packed.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.token_counts import default_vocabulary, with_token_counts
+from rivulet.session import run_dir
 from rivulet.sources.landing import read_table
 
 CAPACITIES = (2048, 4096, 8192, 16384)
@@ -72,11 +74,14 @@ def pack_documents(docs: DataFrame, capacities=CAPACITIES, length: Column | None
 
     Pieces are dealt by hash into groups of about ``GROUP_PIECES``, and each group is packed
     on its own, so memory is bounded and at most a few sequences a group stay part-filled.
-    Only ids and lengths are shuffled.
+    Only ids and lengths are shuffled. They are written first, so texts are measured once.
     """
     largest = max(capacities)
     size = F.octet_length("text") if length is None else length
-    sized = docs.select("doc_id", F.coalesce(size.cast("long"), F.lit(0)).alias("total")).where("total > 0")
+    path = run_dir(docs.sparkSession, "lengths")
+    measured = docs.select("doc_id", F.coalesce(size.cast("long"), F.lit(0)).alias("total"))
+    measured.where("total > 0").write.parquet(path)
+    sized = docs.sparkSession.read.parquet(path)
     pieces = sized.select(
         "doc_id", "total", F.posexplode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(largest))).alias("piece", "start")
     ).select("doc_id", "piece", "start", F.least(F.lit(largest), F.col("total") - F.col("start")).alias("length"))
@@ -103,6 +108,12 @@ def pack_documents(docs: DataFrame, capacities=CAPACITIES, length: Column | None
     return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack_group, schema)
 
 
+def pack_tokens(docs: DataFrame, vocabulary: str | None = None, capacities=CAPACITIES) -> DataFrame:
+    """Packing plan of ``docs`` (doc_id, text) by tokens of the vocabulary at this path."""
+    counted = with_token_counts(docs.select("doc_id", "text"), vocabulary or default_vocabulary(), keep_text=False)
+    return pack_documents(counted, capacities, F.col("n_tokens"))
+
+
 def document_packing(spark: SparkSession, root: str) -> DataFrame:
     """Packing plan of all documents."""
-    return pack_documents(read_table(spark, root, "documents"))
+    return pack_tokens(read_table(spark, root, "documents"))

@@ -133,32 +133,39 @@ def read_vocabulary(path: str) -> dict:
         return json.load(file)
 
 
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def with_token_counts(
-    docs: DataFrame, vocabulary: str, text: str = "text", into: str = "n_tokens"
+    docs: DataFrame, vocabulary: str, text: str = "text", into: str = "n_tokens", keep_text: bool = True
 ) -> DataFrame:
     """Add the token count of each whole text in column ``text`` as long ``into``.
 
     ``vocabulary`` is the path of a byte-level vocabulary in JSON, read where the job
     starts; its tables are broadcast (their size is that of the vocabulary). NULL and
     empty texts have 0 tokens. Other columns pass through; a column already named
-    ``into`` is replaced. One narrow pass, no shuffle.
+    ``into`` is replaced. Without ``keep_text`` the texts are left out of the result, so
+    they need not come back from Python. One narrow pass, no shuffle.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(read_vocabulary(vocabulary)))
-    kept = docs.drop(into)
+    counted = docs.drop(into)
+    kept = counted if keep_text else counted.drop(text)
+    names = kept.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
             tokens = pa.array(counter.value(batch.column(text).to_pylist()), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.select(names).columns, tokens], [*names, into])
 
-    return kept.mapInArrow(count, StructType([*kept.schema, StructField(into, LongType())]))
+    return counted.mapInArrow(count, StructType([*kept.schema, StructField(into, LongType())]))
 
 
 def document_token_counts(
     spark: SparkSession, root: str, vocabulary: str | None = None, limit: int = 1024
 ) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary or default_vocabulary()
     docs = read_table(spark, root, "documents").selectExpr(
         "doc_id", "text", "coalesce(cast(octet_length(text) as long), 0L) as n_bytes"
     )

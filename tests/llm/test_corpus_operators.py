@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm import mixing, near_duplicates, packing, repeated_passages
+from rivulet.llm import mixing, near_duplicates, packing, repeated_passages, token_counts
 from rivulet.llm.components import components
 
 
@@ -123,6 +123,18 @@ def test_packing_places_every_byte_once(spark):
     assert set(rows.doc_id) == set(range(150))
 
 
+def test_documents_are_packed_by_tokens(spark, tmp_path):
+    # Made-up texts; the long one has more bytes than the largest sequence, but fewer tokens.
+    texts = ["some plain words", " these words" * 2000, "", None]
+    path = str(tmp_path / "documents.parquet")
+    table(spark, texts).write.parquet(path)
+    counted = token_counts.with_token_counts(table(spark, texts), token_counts.default_vocabulary()).collect()
+    rows = packing.document_packing(spark, str(tmp_path)).collect()
+    assert len(texts[1]) > max(packing.CAPACITIES)
+    assert {r.doc_id: r.length for r in rows} == {r.doc_id: r.n_tokens for r in counted if r.n_tokens}
+    assert len(rows) == 2
+
+
 def test_mixture_meets_its_targets(spark):
     # Made-up vocabularies stand for two languages; one row has no known language.
     rng = random.Random(6)

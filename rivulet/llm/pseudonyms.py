@@ -26,6 +26,9 @@ SECRET = r"(?<![0-9A-Za-z])(?=\d{0,63}[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 ASSIGNED = r"(?i:password|passwd|secret|token|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_\-+/]{8,128}"
 PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, ASSIGNED, SECRET, CARD])
 
+#: Every match of ``PERSONAL`` holds one of these; texts without any skip the longer search.
+HINT = r"[\d@=:]|[a-f]{32}"
+
 
 def keyed(key: str, *parts: Column) -> Column:
     """Hexadecimal SHA-256 of the key and the parts."""
@@ -143,8 +146,7 @@ def with_pseudonyms(docs: DataFrame, key: str, text: str = "text", count: str |
     number of values replaced. One narrow pass without Python on the executors.
     """
     body = F.col(f"`{text}`")
-    # Texts without a digit or an at sign hold nothing to replace; they skip the longer search.
-    found = F.when(body.rlike(r"[\d@]"), F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0)))
+    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0)))
     # One projection for each step, so that each array is built once and then referred to.
     steps = docs.withColumn("__found", found).withColumn(
         "__renewed", F.when(F.size("__found") > 0, F.transform("__found", lambda value: pseudonym(key, value)))

@@ -99,6 +99,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_secrets_of_letters_alone_are_replaced(spark):
+    # Secrets made up for the test; no text holds a digit or an at sign.
+    docs = table(spark, ["my password=correcthorse here", "Token: 'abcdefghij'", "key " + "abcdefab" * 4, "note: nothing"])
+    rows = {r.doc_id: r for r in pseudonyms.with_pseudonyms(docs, "key", count="n").collect()}
+    assert [rows[i].n for i in range(4)] == [1, 1, 1, 0]
+    assert not re.search("correcthorse|abcdef", " ".join(r.text for r in rows.values()))
+    assert rows[0].text.startswith("my password=") and rows[3].text == "note: nothing"
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     found = {r[0] for r in numbers.select(pseudonyms.permuted_digits("key", F.col("n"))).collect()}

@@ -17,14 +17,24 @@ from rivulet.sources.landing import read_table
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}"
-PHONE = r"\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<!\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
 CARD = r"(?<!\d)(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?!\d)"
+#: No digit of a phone number starts another value that follows it.
+NEXT = rf"[ .\-/()]{{0,2}}(?!{ADDRESS}|{DATE}|{CARD}(?![ \-]\d{{4}}))\d"
+#: 8 to 15 digits with the country code; exactly 11 under +1.
+INTERNATIONAL = rf"\+(?:1(?:{NEXT}){{10}}(?!\d)|[1-9](?:{NEXT}){{7,14}}(?!\d))"
+#: Ten digits as 3-3-4, or 9 to 12 digits that start with a trunk 0 and are not a day and a time.
+NATIONAL = (
+    r"(?<![0-9A-Za-z_])(?<!\d[.\-/])(?:(?:1[ .\-])?(?:\(\d{3}\) ?|[2-9]\d\d[ .\-])\d{3}[ .\-]\d{4}"
+    r"|(?!\d\d[ .\-/]\d\d[ .\-/]\d{4}(?!\d))(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ \-/])"
+    rf"(?=(?:[ \-/]?\d){{6,10}}(?!\d))\d(?:{NEXT}){{5,9}})(?!\d)(?![.\-/]\d)"
+)
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SECRET = r"(?<![0-9A-Za-z])(?=\d{0,63}[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 ASSIGNED = r"(?i:password|passwd|secret|token|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_\-+/]{8,128}"
-PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, ASSIGNED, SECRET, CARD])
+PERSONAL = "|".join([EMAIL, INTERNATIONAL, ADDRESS, DATE, ASSIGNED, SECRET, CARD, NATIONAL])
 
 #: Every match of ``PERSONAL`` holds one of these; texts without any skip the longer search.
 HINT = r"[\d@=:]|[a-f]{32}"
@@ -99,10 +109,15 @@ def card(key: str, value: Column) -> Column:
 
 
 def phone(key: str, value: Column) -> Column:
-    """Another number under the same country code."""
+    """Another number of the same layout, under the same country code if it has one.
+
+    A national number of ten digits gets the digits that it gets behind a country code.
+    """
     digits = digits_of(value)
-    code = F.length(digits) - 10
-    return refilled(value, F.concat(digits.substr(F.lit(1), code), permuted_digits(key, digits.substr(code + 1, F.lit(10)))))
+    kept = lambda pattern: F.regexp_extract(digits, pattern, 0)
+    code = F.when(value.startswith("+"), kept(COUNTRY)).otherwise(kept(r"^1(?=\d{10}$)"))
+    rest = digits.substr(F.length(code) + 1, F.length(digits))
+    return refilled(value, F.concat(code, permuted_digits(key, rest)))
 
 
 def address(key: str, value: Column) -> Column:
@@ -133,6 +148,7 @@ def pseudonym(key: str, value: Column) -> Column:
         .when(value.rlike(f"^{ADDRESS}$"), address(key, value))
         .when(value.rlike(f"^{DATE}$"), date(key, value))
         .when(value.rlike("[A-Za-z]"), F.concat(name, keyed(key, secret).substr(F.lit(1), F.length(secret))))
+        .when(F.length(digits_of(value)) < 13, phone(key, value))
         .otherwise(card(key, value))
     )
 

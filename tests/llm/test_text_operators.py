@@ -99,6 +99,28 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_phone_numbers_of_all_layouts_are_replaced(spark):
+    # Phone numbers and look-alikes made up for the test.
+    phones = [
+        "+1 (555) 555-0199", "+1 555-555-0199", "(555) 555-0199", "555-555-0199", "555.555.0199", "1-555-555-0199",
+        "+15555550199", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958", "+4930123456",
+        "030/1234567", "0171 1234567", "01 23 45 67 89", "+33 1 23 45 67 89", "+353 1 234 5678",
+    ]
+    others = ["03.04.2024 12:30", "03-04-2024 12", "+1234567", "4111 1111 1111 1112", "12 345 678", "3.14159265358", "1234567890"]
+    texts = [f"call {p}, or {p} 2024." for p in phones] + [f"see {o}, or {o}." for o in others]
+    texts += ["+4930123456 10.0.0.7 and +44 20 7946 0958 4111 1111 1111 1111"]
+    rows = {r.doc_id: r for r in pseudonyms.with_pseudonyms(table(spark, texts), "key", count="n").collect()}
+    layout = lambda text: re.sub(r"\d", "0", text)
+    for k, number in enumerate(phones):
+        first = rows[k].text[5 : 5 + len(number)]
+        assert first != number and layout(first) == layout(number) and number not in rows[k].text, number
+        assert first[:2] == number[:2] or number[0] != "+", number
+    assert len({re.sub(r"\D", "", rows[k].text[5:].split(",")[0])[-10:] for k in range(7)}) == 1
+    for k, text in enumerate(texts[len(phones) : -1], len(phones)):
+        assert rows[k].text == text
+    assert rows[len(texts) - 1].n == 4
+
+
 def test_secrets_of_letters_alone_are_replaced(spark):
     # Secrets made up for the test; no text holds a digit or an at sign.
     docs = table(spark, ["my password=correcthorse here", "Token: 'abcdefghij'", "key " + "abcdefab" * 4, "note: nothing"])

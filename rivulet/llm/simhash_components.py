@@ -28,8 +28,10 @@ RADIUS = 4
 SHINGLE = 4
 SEED = 42
 TEXT_BYTES = 1 << 20
-#: Fingerprints under one key that are compared pair by pair. More go by their surroundings.
+#: Fingerprints under one key that a join compares pair by pair.
 CROWD = 32
+#: Fingerprints under one key that are compared inside one task. More go by their surroundings.
+GROUP = 2048
 #: Fingerprints whose surroundings are listed at a time.
 MIDPOINT_ROWS = 100
 _BIT_VALUES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -112,6 +114,18 @@ def links_by_key(members: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def links_in_group(members: pa.Table, radius: int) -> pa.Table:
+    """Links (a, b) from each fingerprint under one key to the first one that it reaches there."""
+    members = members.sort_by("node")
+    node, own = members.column("node").to_numpy(), members.column("fingerprint").to_numpy()
+    near = np.bitwise_count((own[:, None] ^ own).view(np.uint64)) <= radius
+    first, before = np.arange(len(own)), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(near, first, len(own)).min(axis=1)
+    led = np.flatnonzero(first != np.arange(len(own)))
+    return pa.table({"a": node[first[led]], "b": node[led]})
+
+
 def links_by_midpoint(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect whatever is linked among ``prints``, without comparing pairs.
 
@@ -146,8 +160,9 @@ def similar_components(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     fingerprint, and none if only such rows have it. Other columns are ignored.
 
     Equal fingerprints are reduced to one first, so copies cost nothing. Keys with more
-    than ``CROWD`` fingerprints are left to :func:`links_by_midpoint`, which keeps the work
-    in proportion to the input without losing a link.
+    than ``CROWD`` fingerprints give one link a fingerprint instead of all pairs, and those with
+    more than ``GROUP`` are left to :func:`links_by_midpoint`. So the work stays in proportion
+    to the input, and no link is lost.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "simhash")
 
@@ -160,9 +175,14 @@ def similar_components(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     keyed = wildcard_keys(prints, radius).repartition("key")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = written(keyed.join(sizes, "key"), "members")
-    crowded = members.where(F.col("size") > CROWD).select("node", "fingerprint").distinct()
-    links = links_by_key(members.where(F.col("size") <= CROWD), radius).union(links_by_midpoint(crowded, radius))
-    found = components(links)
+    few, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
+    grouped = crowded.where(F.col("size") <= GROUP).select("key", "node", "fingerprint").groupBy("key")
+    packed = crowded.where(F.col("size") > GROUP).select("node", "fingerprint").distinct()
+    found = components(
+        links_by_key(few, radius)
+        .union(grouped.applyInArrow(lambda rows: links_in_group(rows, radius), "a long, b long"))
+        .union(links_by_midpoint(packed, radius))
+    )
     return signed.join(prints, "fingerprint", "left").join(found, "node", "left").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"),

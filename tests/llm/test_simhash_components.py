@@ -64,8 +64,9 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch):
     prints += [rng.getrandbits(64) for _ in range(50)] + [0, 15]
     signed = spark.createDataFrame([(i, simhash._signed(p)) for i, p in enumerate(prints)], "doc_id long, fingerprint long")
     monkeypatch.setattr(simhash, "with_fingerprints", lambda docs: docs)
-    for crowd in (3, 32, 1000):
+    for crowd, group in ((3, 3), (3, 2048), (32, 100), (1000, 2048)):
         monkeypatch.setattr(simhash, "CROWD", crowd)
+        monkeypatch.setattr(simhash, "GROUP", group)
         found = {r.doc_id: r.component_id for r in simhash.similar_components(signed).collect()}
         assert [found[i] for i in range(len(prints))] == plain_groups(prints, simhash.RADIUS)
 

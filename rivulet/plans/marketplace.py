@@ -6,6 +6,7 @@ write them into a fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ from rivulet.plans.warehouse import (
     warehouse_summary,
 )
 from rivulet.session import run_dir
+from rivulet.sources.files import read_if_written
 from rivulet.sources.landing import SHOP_TABLES, read_tables
 
+COMMIT_SCHEMA = "month date, warehouse string, mart string, id long, load_dttm timestamp_ntz"
 DEFAULT_CHANGE_MARK = dt.datetime(2024, 7, 1)
 
 
@@ -136,56 +139,62 @@ def _month_end(first_day: dt.date) -> dt.datetime:
 
 def run_monthly_refreshes(
     spark: SparkSession, landing: dict[str, DataFrame], state_dir: str
-) -> dict[str, str]:
+) -> dict[str, str | None]:
     """Replay the landing zone month by month: warehouse load, then mart refresh.
 
-    Progress is recorded in ``state_dir/_progress`` after each month commits,
-    so a rerun over the same ``state_dir`` resumes at the first month not yet
-    committed. Returns the paths of the latest mart and of the load log.
+    A month is done once its row is in ``state_dir/commits``: the warehouse version, the mart to
+    read from then on, and the load log's entry (id and mark, NULL if the refresh found no
+    touched customer). That row is one write, so a replay that stops anywhere and runs again
+    over the same ``state_dir`` resumes at the first month without a row and ends in the same
+    mart and log. While a month's mart is refreshed, the next month's warehouse already loads.
+    Returns the paths of the latest mart and of the commits.
     """
-    progress_path = f"{state_dir}/_progress"
-    log_path = f"{state_dir}/load_log"
-    done = {}
-    try:
-        for r in spark.read.parquet(progress_path).collect():
-            done[r.month] = r
-    except Exception:
-        done = {}
+    log = f"{state_dir}/commits"
+    done = {row.month: row for row in read_if_written(spark, log)}
+    # Warehouse, mart, last log id and mark after the latest month.
+    state = {"mart": None, "id": 0, "load_dttm": None}
     previous = None
-    mart_path = None
-    log_exists = False
-    for i, month in enumerate(landing_months(landing)):
-        if month in done:
-            rec = done[month]
-            previous = Warehouse(rec.warehouse)
-            mart_path = rec.mart
-            log_exists = rec.log_exists
-            continue
-        end = _month_end(month)
-        cut = load_timestamp(end)
-        step = {name: df.where(F.col("landed_at") <= cut) for name, df in landing.items()}
-        wh = load_warehouse(step, f"{state_dir}/wh-{i:03d}", run_ts=end, previous=previous)
-        mart_path, log_exists = refresh_mart(
-            spark,
-            wh,
-            mart_path,
-            log_path,
-            f"{state_dir}/mart-{i:03d}",
-            f"{state_dir}/work-{i:03d}",
-            log_exists,
-        )
-        spark.createDataFrame(
-            [(month, wh.root, mart_path, log_exists)],
-            "month date, warehouse string, mart string, log_exists boolean",
-        ).write.mode("append").parquet(progress_path)
-        previous = wh
-    return {"mart": mart_path, "load_log": log_path}
-
-
-_REPLAYS: dict[tuple[str, str], dict[str, str]] = {}
 
-
-def monthly_replay(spark: SparkSession, root: str) -> dict[str, str]:
+    def refresh(number: int, month: dt.date, wh: Warehouse) -> None:
+        mart, mark = refresh_mart(
+            spark, wh, state["mart"], state["load_dttm"], f"{state_dir}/mart-{number:03d}", f"{state_dir}/work-{number:03d}"
+        )
+        entry = (None, None) if mark is None else (state["id"] + 1, mark)
+        spark.createDataFrame([(month, wh.root, mart, *entry)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        remember(mart, *entry)
+
+    def remember(mart: str | None, log_id: int | None, mark: dt.datetime | None) -> None:
+        state["mart"] = mart
+        if log_id is not None:
+            state["id"], state["load_dttm"] = log_id, mark
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = None
+        for number, month in enumerate(landing_months(landing)):
+            if month in done:
+                previous = Warehouse(done[month].warehouse)
+                remember(done[month].mart, done[month].id, done[month].load_dttm)
+                continue
+            end = _month_end(month)
+            step = {name: df.where(F.col("landed_at") <= load_timestamp(end)) for name, df in landing.items()}
+            previous = load_warehouse(step, f"{state_dir}/wh-{number:03d}", run_ts=end, previous=previous)
+            if running:
+                running.result()
+            running = pool.submit(refresh, number, month, previous)
+        if running:
+            running.result()
+    return {"mart": state["mart"], "commits": log}
+
+
+_REPLAYS: dict[tuple[str, str], dict[str, str | None]] = {}
+
+
+def load_log(spark: SparkSession, commits: str) -> DataFrame:
+    """One row (id, load_dttm) for each refresh that changed the mart."""
+    return spark.read.parquet(commits).where("id is not null").select("id", "load_dttm")
+
+
+def monthly_replay(spark: SparkSession, root: str) -> dict[str, str | None]:
     """The written result of replaying the landing zone month by month.
 
     The mart and the load log are tables; within one application a second
@@ -205,7 +214,7 @@ def refresh_customer_report(spark: SparkSession, root: str) -> DataFrame:
 
 def advance_load_log(spark: SparkSession, root: str) -> DataFrame:
     """The load log the monthly refreshes leave behind: one mark per refresh."""
-    return spark.read.parquet(monthly_replay(spark, root)["load_log"]).select("id", "load_dttm")
+    return load_log(spark, monthly_replay(spark, root)["commits"])
 
 
 def changed_customers(

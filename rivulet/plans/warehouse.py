@@ -344,6 +344,8 @@ def load_warehouse(
     """
     spark = landing["shop_orders"].sparkSession
     out = Warehouse(out_root)
+    # A load that is repeated after a stop rewrites the version.
+    _STATS.pop(out_root, None)
     prev_mark, tops = version_stats(spark, previous) if previous is not None else (None, {})
     current = current_sources(landing)
     # The three record tables feed the conformed rows, the members and the id

@@ -19,7 +19,7 @@ from rivulet.operators.merge import midnight
 from rivulet.plans.bank import FEEDS, TRANSFER_COLS
 from rivulet.plans.marketplace import fact_by_natural_keys
 from rivulet.plans.rates import RATE_COLUMNS, latest_rates, parse_documents, rate_rows
-from rivulet.plans.report import refresh_mart
+from rivulet.plans.report import customer_report, refresh_mart
 from rivulet.plans.warehouse import Warehouse, load_warehouse
 from rivulet.streaming.versioned import VersionedTable, run_versioned
 
@@ -109,13 +109,14 @@ def warehouse_stream(
     """Merge arriving order files into the warehouse (and optionally the mart).
 
     Each micro-batch appends its orders to the landed orders, then loads the
-    warehouse over every row landed up to the batch's latest arrival, with that
-    arrival as run time. Orders whose product, provider or customer has not
-    arrived yet simply stay in the landed orders and join once it does.
+    warehouse over every row landed up to the latest arrival so far. That is also its run
+    time, moved on a microsecond if only late files arrived, so run times always rise.
+    Orders whose product, provider or customer has not arrived yet simply stay in the landed
+    orders and join once it does. What the next micro-batch starts from, the latest arrival,
+    run time, mart and mark, lies in the version's own folder and is committed with it.
     """
     stream = (spark.readStream.schema(ORDER_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(orders_landing))
-    log_path = f"{state_dir}/load_log"
 
     def apply(batch: DataFrame, previous: str | None, new_path: str) -> None:
         orders = batch.select(*[c.split()[0] for c in ORDER_SCHEMA.split(", ")])
@@ -123,18 +124,21 @@ def warehouse_stream(
             orders = spark.read.parquet(f"{previous}/landed_orders").unionByName(orders)
         orders.write.mode("overwrite").parquet(f"{new_path}/landed_orders")
         orders = spark.read.parquet(f"{new_path}/landed_orders")
-        until = orders.agg(F.max("landed_at")).first()[0]
+        until = run_ts = orders.agg(F.max("landed_at")).first()[0]
+        prev_wh = mart = mark = None
+        if previous is not None:
+            before = spark.read.parquet(f"{previous}/progress").first()
+            prev_wh, mart, mark = Warehouse(f"{previous}/warehouse"), before.mart, before.mark
+            run_ts = max(until, before.run_ts + dt.timedelta(microseconds=1))
         landing = {"shop_orders": orders}
         landing.update({name: _landed_until(df, until) for name, df in others.items()})
-        prev_wh = Warehouse(f"{previous}/warehouse") if previous is not None else None
-        wh = load_warehouse(landing, f"{new_path}/warehouse", run_ts=until, previous=prev_wh)
+        wh = load_warehouse(landing, f"{new_path}/warehouse", run_ts=run_ts, previous=prev_wh)
         if refresh_report:
-            mart = f"{previous}/mart" if previous is not None else None
-            log_exists = previous is not None
-            out_mart, _ = refresh_mart(spark, wh, mart, log_path, f"{new_path}/mart",
-                                       f"{new_path}/work", log_exists)
-            if out_mart != f"{new_path}/mart" and out_mart is not None:
-                spark.read.parquet(out_mart).write.mode("overwrite").parquet(f"{new_path}/mart")
+            mart, new_mark = refresh_mart(spark, wh, mart, mark, f"{new_path}/mart", f"{new_path}/work")
+            mark = new_mark or mark
+        spark.createDataFrame(
+            [(run_ts, mart, mark)], "run_ts timestamp_ntz, mart string, mark timestamp_ntz"
+        ).write.mode("overwrite").parquet(f"{new_path}/progress")
 
     table = run_versioned(stream, VersionedTable(spark, f"{state_dir}/warehouse"), apply,
                           f"{state_dir}/_checkpoint")
@@ -154,7 +158,12 @@ def warehouse_stream_load(
 def customer_report_stream(
     spark: SparkSession, orders_landing: str, others: dict[str, DataFrame], state_dir: str
 ) -> DataFrame:
-    """The monthly customer report kept current while orders stream in."""
+    """The monthly customer report kept current while orders stream in.
+
+    It is empty while no order has found its product, provider and customer.
+    """
     state = warehouse_stream(spark, orders_landing, others, state_dir, refresh_report=True)
-    mart = spark.read.parquet(f"{state['root']}/mart")
-    return mart.select(*STREAM_REPORT_COLUMNS)
+    mart = spark.read.parquet(f"{state['root']}/progress").first().mart
+    if mart is None:
+        return customer_report(spark, Warehouse(f"{state['root']}/warehouse")).select(*STREAM_REPORT_COLUMNS)
+    return spark.read.parquet(mart).select(*STREAM_REPORT_COLUMNS)

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rivulet.plans import marketplace, marketplace_sql
 from rivulet.plans.report import customer_report
@@ -101,11 +102,34 @@ def test_monthly_refresh_equals_full_report(spark):
     full = customer_report(spark, load_warehouse(landing, run_dir(spark, "wh_full")))
     cols = [c for c in full.columns if c not in ("customer_id", "top_provider_id")]
     assert sorted(refreshed.select(*cols).collect(), key=repr) == sorted(full.select(*cols).collect(), key=repr)
-    log = spark.read.parquet(state["load_log"]).orderBy("id").collect()
+    log = marketplace.load_log(spark, state["commits"]).orderBy("id").collect()
     assert [r.id for r in log] == list(range(1, len(log) + 1))
     assert all(a.load_dttm < b.load_dttm for a, b in zip(log, log[1:]))
 
 
+def test_refresh_resumes_after_a_stop_between_writes(spark, monkeypatch):
+    landing = _landing(spark, GOLDEN)
+    whole = marketplace.run_monthly_refreshes(spark, landing, run_dir(spark, "refresh_whole"))
+    expected = sorted(spark.read.parquet(whole["mart"]).drop("id").collect(), key=repr)
+    log = marketplace.load_log(spark, whole["commits"]).orderBy("id").collect()
+    write = DataFrameWriter.parquet
+    for stop in ("mart-000", "commits", "wh-001/f_order", "mart-001"):
+        state_dir = run_dir(spark, "refresh_stopped")
+
+        def stopping(writer, path, *args, **kwargs):
+            write(writer, path, *args, **kwargs)
+            if path.startswith(state_dir) and path.endswith(stop):
+                raise InterruptedError(path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            marketplace.run_monthly_refreshes(spark, landing, state_dir)
+        monkeypatch.undo()
+        resumed = marketplace.run_monthly_refreshes(spark, landing, state_dir)
+        assert sorted(spark.read.parquet(resumed["mart"]).drop("id").collect(), key=repr) == expected
+        assert marketplace.load_log(spark, resumed["commits"]).orderBy("id").collect() == log
+
+
 def test_rerun_changes_nothing(spark):
     landing = _landing(spark, GOLDEN)
     first = load_warehouse(landing, run_dir(spark, "wh_a"), run_ts=T(2024, 3, 1))

@@ -172,9 +172,8 @@ def similar_components(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     signed = written(with_fingerprints(docs), "fingerprints")
     prints = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null")
-    keyed = wildcard_keys(prints, radius).repartition("key")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(keyed.join(sizes, "key"), "members")
+    shared = F.count("*").over(Window.partitionBy("key"))
+    members = written(wildcard_keys(prints, radius).withColumn("size", shared).where("size > 1"), "members")
     few, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
     grouped = crowded.where(F.col("size") <= GROUP).select("key", "node", "fingerprint").groupBy("key")
     packed = crowded.where(F.col("size") > GROUP).select("node", "fingerprint").distinct()

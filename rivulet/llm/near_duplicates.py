@@ -26,7 +26,7 @@ BANDS, ROWS = 12, 3
 BUCKET_BITS = 18
 #: Sample bits in which two texts of similarity 0.8 differ more often once in some ten thousand.
 SKETCH_GAP = 11
-PARITY_WORDS = 8
+PARITY_WORDS = 32
 SAMPLE_BYTES = 1 << 20
 MAP_BITS = 25
 #: Members of a key that one task compares with all others of the key.

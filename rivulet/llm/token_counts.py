@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -22,7 +22,10 @@ from rivulet.sources.landing import read_table
 
 #: The published split pattern of this vocabulary family.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+#: Entries of each table of counts that a worker keeps, some 20 MB.
+REMEMBERED = 200_000
+#: Stands for the count of a word that can't be told without what surrounds it.
+UNCLEAR = -(1 << 60)
 #: A merge is one number: its rank in the high half, the id of the merged symbol in the low half.
 ID = 0xFFFFFFFF
 RANK = ~ID
@@ -105,16 +108,50 @@ def _restored(symbols: list, merges: dict, special: list) -> PieceCounts:
     return counts
 
 
+class WordCounts(dict):
+    """Tokens of each word seen so far, with the space before it.
+
+    A piece starts at every space that a visible character follows, whatever comes before
+    it. So a text split at its spaces can be counted word by word, unless one of the words
+    is empty or starts with another blank: that word is ``UNCLEAR``.
+    """
+
+    def __init__(self, pieces: Callable[[str], list[str]], counts: PieceCounts):
+        super().__init__()
+        self.pieces, self.counts = pieces, counts
+
+    def __missing__(self, word: str) -> int:
+        if not word or word[0].isspace():
+            found = UNCLEAR
+        else:
+            found = self.whole(" " + word)
+        if len(self) < REMEMBERED and len(word) < 64:
+            self[word] = found
+        return found
+
+    def whole(self, text: str) -> int:
+        return sum(map(self.counts.__getitem__, self.pieces(text)))
+
+    def count(self, text: str) -> int:
+        first, *words = text.split(" ")
+        found = sum(map(self.__getitem__, words))
+        return self.whole(text) if found < 0 else found + self.whole(first)
+
+
 class TokenCounter:
     """Counts the tokens of texts; special strings inside a text are one token each."""
 
     def __init__(self, vocabulary: dict):
         self.counts = PieceCounts(vocabulary)
+        self.words = None
+
+    def __getstate__(self) -> dict:
+        return {"counts": self.counts, "words": None}
 
     def __call__(self, texts: Iterator[str | None]) -> list[int]:
-        pieces = regex.compile(PIECES).findall
-        tokens = self.counts.__getitem__
-        special = self.counts.special
+        if self.words is None:
+            self.words = WordCounts(regex.compile(PIECES).findall, self.counts)
+        tokens, special = self.words.count, self.counts.special
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))))
         found = []
         for text in texts:
@@ -122,9 +159,9 @@ class TokenCounter:
                 found.append(0)
             elif any(s in text for s in special):
                 parts = cut.split(text)
-                found.append(len(parts) - 1 + sum(sum(map(tokens, pieces(p))) for p in parts))
+                found.append(len(parts) - 1 + sum(map(tokens, parts)))
             else:
-                found.append(sum(map(tokens, pieces(text))))
+                found.append(tokens(text))
         return found
 
 

@@ -32,8 +32,10 @@ NATIONAL = (
     rf"(?=(?:[ \-/]?\d){{6,10}}(?!\d))\d(?:{NEXT}){{5,9}})(?!\d)(?![.\-/]\d)"
 )
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-SECRET = r"(?<![0-9A-Za-z])(?=\d{0,63}[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])"
-ASSIGNED = r"(?i:password|passwd|secret|token|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_\-+/]{8,128}"
+SECRET = r"(?<![0-9A-Za-z])(?=\d*[a-f])[0-9a-f]{32,}(?![0-9A-Za-z])"
+NAMED = r"(?i:password|passwd|secret|token|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?"
+#: The value goes on to the closing quote or the next blank, however long it is.
+ASSIGNED = NAMED + r"(?=[A-Za-z0-9_\-+/])[^\s\"']{8,}"
 PERSONAL = "|".join([EMAIL, INTERNATIONAL, ADDRESS, DATE, ASSIGNED, SECRET, CARD, NATIONAL])
 
 #: Every match of ``PERSONAL`` holds one of these; texts without any skip the longer search.
@@ -140,14 +142,16 @@ def date(key: str, value: Column) -> Column:
 
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one matched value, by the format it has."""
-    name = F.regexp_extract(value, r"^(.*[=: \"'])", 1)
+    name = F.regexp_extract(value, f"^{NAMED}", 0)
     secret = value.substr(F.length(name) + 1, F.length(value))
+    hidden = F.concat(name, keyed(key, secret).substr(F.lit(1), F.length(secret)))
     return (
-        F.when(value.contains("@"), F.concat(keyed(key, F.lower(value)).substr(1, 16), F.lit("@example.com")))
+        F.when(name != "", hidden)
+        .when(value.contains("@"), F.concat(keyed(key, F.lower(value)).substr(1, 16), F.lit("@example.com")))
         .when(value.startswith("+"), phone(key, value))
         .when(value.rlike(f"^{ADDRESS}$"), address(key, value))
         .when(value.rlike(f"^{DATE}$"), date(key, value))
-        .when(value.rlike("[A-Za-z]"), F.concat(name, keyed(key, secret).substr(F.lit(1), F.length(secret))))
+        .when(value.rlike("[A-Za-z]"), hidden)
         .when(F.length(digits_of(value)) < 13, phone(key, value))
         .otherwise(card(key, value))
     )

@@ -165,3 +165,14 @@ def test_toxicity_is_learned_on_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
     assert all((scores[i] > 0.7) == (i % 4 == 0) for i in range(300, 400))
     assert 0 <= scores[400] == scores[401] < 0.7
+
+
+def test_long_and_odd_secrets_leave_nothing_readable(spark):
+    # Made-up secrets.
+    secrets = ["a1B2" * 46, "abcdefghij.klmnopqrst.uvwx", "hunter2!hunter2", "pass@word.example=1"]
+    texts = [f"password={s} end" for s in secrets] + [f'secret: "{s}", end' for s in secrets] + ["key " + "0123abcd" * 16 + " end"]
+    rows = {r.doc_id: r for r in pseudonyms.with_pseudonyms(table(spark, texts), "key", count="n").collect()}
+    for k, secret in enumerate([*secrets, *secrets, "0123abcd" * 16]):
+        assert rows[k].n == 1 and rows[k].text.endswith("end")
+        assert not any(secret[at : at + 6] in rows[k].text for at in range(len(secret) - 5))
+    assert all(rows[k].text.startswith("password=") for k in range(4))

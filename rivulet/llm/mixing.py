@@ -7,7 +7,7 @@ expected tokens of each domain match the targets: rate 2 means to use a document
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -20,6 +20,8 @@ from rivulet.sources.landing import read_table
 
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 FEATURES = 1 << 14
+#: No document is used more often than this, however scarce its domain is.
+MAX_RATE = 8.0
 
 
 def with_features(docs: DataFrame) -> DataFrame:
@@ -32,12 +34,17 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Mixture:
-    """Fitted classifier and rates: rate = max(0, base + sum of share x push over the domains)."""
+    """Fitted classifier and rates: base + sum of share x push over the domains, from 0 to ``max_rate``.
+
+    ``unmet`` names the domains that stay short of their target, with the share they reach.
+    """
 
     domains: list[str]
     model: LogisticRegressionModel | None
     base: float = 1.0
     push: tuple[float, ...] = ()
+    max_rate: float = MAX_RATE
+    unmet: dict[str, float] = field(default_factory=dict)
 
     def with_shares(self, docs: DataFrame) -> DataFrame:
         """Add n_tokens and shares, the probability of each domain in the order of ``domains``."""
@@ -51,7 +58,7 @@ class Mixture:
 
     def rate(self) -> Column:
         pushed = sum((F.col("shares")[k] * push for k, push in enumerate(self.push)), F.lit(self.base))
-        return F.greatest(F.lit(0.0), pushed)
+        return F.least(F.lit(float(self.max_rate)), F.greatest(F.lit(0.0), pushed))
 
 
 def train_classifier(docs: DataFrame, domain: str, domains: list[str], max_labelled: int) -> LogisticRegressionModel | None:
@@ -73,12 +80,14 @@ def train_classifier(docs: DataFrame, domain: str, domains: list[str], max_label
 
 def fit_mixture(
     docs: DataFrame, targets: dict[str, float], domain: str = "lang", max_labelled: int = 5_000,
-    tolerance: float = 1e-3, steps: int = 50,
+    tolerance: float = 1e-3, steps: int = 50, max_rate: float = MAX_RATE,
 ) -> tuple[Mixture, DataFrame]:
     """Fit rates for ``docs`` (doc_id, text, ``domain``) to the weights in ``targets``.
 
     The total is the smallest at which no domain has to shrink, so documents of scarce
-    domains are repeated and none is dropped for being common. The least-squares fit takes
+    domains are repeated, up to ``max_rate`` times; ``Mixture.unmet`` tells which targets
+    that or the end of ``steps`` leaves unmet. Rates below 1 arise only where the shares of
+    other domains' documents would overfill a domain. The least-squares fit takes
     gradient steps on the gap between expected and wanted tokens. All documents get the
     same ``base`` rate, and a step moves each by its shares in the gap; the projection to
     rates of at least 0 is applied whenever rates are read. So a step is one aggregation
@@ -88,7 +97,7 @@ def fit_mixture(
     0 tokens and stay in it. A domain without tokens can't be repeated and is left out.
     """
     domains = sorted(targets)
-    mixture = Mixture(domains, train_classifier(docs, domain, domains, max_labelled))
+    mixture = Mixture(domains, train_classifier(docs, domain, domains, max_labelled), max_rate=max_rate)
     path = run_dir(docs.sparkSession, "shares")
     mixture.with_shares(docs.select("doc_id", "text")).drop("text").write.parquet(path)
     shares = docs.sparkSession.read.parquet(path)
@@ -106,12 +115,16 @@ def fit_mixture(
     weight = sum(targets[domains[k]] for k in present)
     wanted = {k: targets[domains[k]] / weight for k in present}
     total = max(held[k] / wanted[k] for k in present)
+    before = None
     for _ in range(steps):
         now = totals(mixture.rate())
         gap = {k: wanted[k] * total - now[k] for k in present}
-        if max(map(abs, gap.values())) <= tolerance * total:
+        if max(map(abs, gap.values())) <= tolerance * total or now == before:
             break
+        before = now
         mixture.push = tuple(push + gap.get(k, 0.0) / max(held[k], 1.0) for k, push in enumerate(mixture.push))
+    reached = totals(mixture.rate())
+    mixture.unmet = {domains[k]: reached[k] / sum(reached) for k in present if reached[k] < (wanted[k] - tolerance) * total}
     return mixture, shares
 
 

@@ -150,3 +150,13 @@ def test_mixture_meets_its_targets(spark):
     mixed = mixing.mixed(docs, mixture)
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in docs.collect()}
+
+
+def test_scarce_documents_are_repeated_within_a_limit(spark):
+    # Made-up corpus: a single document of one language among many of another.
+    rows = [(i, "the cat sat on a mat today", "en") for i in range(400)] + [(400, "el gato se sienta aqui hoy", "es")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixture, _ = mixing.fit_mixture(docs, {"en": 0.8, "es": 0.2})
+    copies = {r.doc_id: r["count"] for r in mixing.mixed(docs, mixture).groupBy("doc_id").count().collect()}
+    assert copies[400] == mixing.MAX_RATE and len(copies) == 401
+    assert list(mixture.unmet) == ["es"] and mixture.unmet["es"] < 0.05

@@ -397,125 +397,3 @@ def redelimit_client_feed(spark: SparkSession, root: str) -> DataFrame:
     clients = feed(spark, root, "clients").select(*CLIENT_COLS, "batch_date")
     write_csv(clients, path, sep=";")
     return read_csv_typed(spark, path, CLIENT_FEED_SCHEMA, sep=";", multiline=True)
-
-
-BASE_TABLES = ["clients", "securities", "currencies", "security_transactions", "bank_transactions"]
-FEED_OF_TABLE = {"clients": "clients", "securities": "securities",
-                 "security_transactions": "trades", "bank_transactions": "transfers"}
-
-
-def load_bank_batches(spark: SparkSession, root: str, state_dir: str) -> dict[str, str]:
-    """Apply every feed batch, month by month, to the five base tables.
-
-    Rows failing validation are quarantined once. Each month's good rows merge
-    into the previous base version with the per-key rules (type-1 upsert for
-    clients and securities, retire-and-append for trades, transfers and rates);
-    the new versions are written, then a commit record is appended. A rerun over
-    the same ``state_dir`` resumes at the first month without a commit record.
-    Returns the paths of the latest base tables.
-    """
-    from rivulet.plans.rates import rate_rows
-
-    commits_path = f"{state_dir}/_commits"
-    try:
-        committed = {r.month: r.root for r in spark.read.parquet(commits_path).collect()}
-    except Exception:
-        committed = {}
-    classified_path = f"{state_dir}/classified"
-    classified = {n: f"{classified_path}/classified_{n}" for n in FEEDS}
-    if not committed:
-        quarantine(spark, root, classified_path)
-    month = F.date_format("batch_date", "yyyy-MM")
-    sources = {
-        table: spark.read.parquet(classified[feed]).where(F.col("reason").isNull()).drop("reason")
-        for table, feed in FEED_OF_TABLE.items()
-    }
-    sources = {t: df.withColumn("_month", month) for t, df in sources.items()}
-    rates = rate_rows(read_table(spark, root, "rate_documents")).withColumn(
-        "_month", F.date_format("fetched_at", "yyyy-MM"))
-    months = set()
-    for df in list(sources.values()) + [rates]:
-        months |= {r[0] for r in df.select("_month").distinct().collect()}
-    latest = None
-    for m in sorted(months):
-        if m in committed:
-            latest = committed[m]
-            continue
-        version = f"{state_dir}/base-{m}"
-        for table in BASE_TABLES:
-            src = rates if table == "currencies" else sources[table]
-            new = src.where(F.col("_month") == m).drop("_month")
-            base = spark.read.parquet(f"{latest}/{table}") if latest else None
-            _store_base(table, base, new).write.mode("overwrite").parquet(f"{version}/{table}")
-        spark.createDataFrame([(m, version)], "month string, root string").write.mode(
-            "append").parquet(commits_path)
-        latest = version
-    return {t: f"{latest}/{t}" for t in BASE_TABLES} | {"classified": classified_path}
-
-
-def _store_base(table: str, base: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Next stored version of one base table: visible columns plus the batch
-    time each row arrived with, so later months can re-apply the rules."""
-    from rivulet.plans.rates import RATE_COLUMNS
-
-    if table in ("clients", "securities"):
-        spec = FEEDS[table]
-        arriving = new.select(*spec["key"], *spec["attrs"], midnight("batch_date").alias("updated_at"))
-        rows = arriving if base is None else base.drop("status").unionByName(arriving)
-        best = pick_one(rows, spec["key"], ["updated_at", *spec["attrs"]], largest=True)
-        return best.withColumn("status", F.lit("a"))
-    if table == "currencies":
-        arriving = new.select(*RATE_COLUMNS, "fetched_at")
-        rows = arriving if base is None else base.select(*RATE_COLUMNS, "fetched_at").unionByName(arriving)
-        return _rates_with_fetch(rows)
-    key = FEEDS[FEED_OF_TABLE[table]]["key"]
-    cols = [c for c in new.columns if c != "batch_date"]
-    arriving = new.select(*cols, "batch_date")
-    rows = arriving if base is None else base.select(*cols, "batch_date").unionByName(arriving)
-    return _versioned_with_batch(rows, key)
-
-
-def _versioned_with_batch(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Retire-and-append over all stored and arriving rows, keeping batch dates."""
-    last = rows.groupBy(*key).agg(F.max("batch_date").alias("_last"))
-    return rows.join(last, key).select(
-        *[c for c in rows.columns],
-        midnight("_last").alias("updated_at"),
-        F.when(F.col("batch_date") == F.col("_last"), "a").otherwise("D").alias("status"),
-    )
-
-
-def _rates_with_fetch(rows: DataFrame) -> DataFrame:
-    """Rate history that keeps each row's fetch time for later months."""
-    from rivulet.plans.rates import RATE_COLUMNS
-
-    rows = rows.distinct()
-    fetches = rows.select("date", "id", "fetched_at").distinct()
-    w = Window.partitionBy("date", "id").orderBy("fetched_at")
-    nxt = fetches.withColumn("_next", F.lead("fetched_at").over(w))
-    return rows.join(nxt, ["date", "id", "fetched_at"]).select(
-        *RATE_COLUMNS, "fetched_at",
-        F.coalesce("_next", "fetched_at").cast("timestamp_ntz").alias("updated_at"),
-        F.when(F.col("_next").isNull(), "a").otherwise("D").alias("status"),
-    )
-
-
-def load_bank_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Every batch validated, quarantined, and loaded into the five base tables.
-
-    Bad rows (``classify_rows``) are written aside and counted as 'Q'. Good rows
-    are applied month by month with commits (``load_bank_batches``). The result
-    counts each base table's rows by status.
-    """
-    paths = load_bank_batches(spark, root, run_dir(spark, "bank_daily"))
-    counts = []
-    for name in BASE_TABLES:
-        counts.append(spark.read.parquet(paths[name]).groupBy("status")
-                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("base_table"), "status", "rows"))
-    for table, feed_name in FEED_OF_TABLE.items():
-        counts.append(spark.read.parquet(f"{paths['classified']}/classified_{feed_name}")
-                      .where(F.col("reason").isNotNull())
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("base_table"), F.lit("Q").alias("status"), "rows")
-                      .where(F.col("rows") > 0))
-    return _union_all(counts)

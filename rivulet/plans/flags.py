@@ -187,15 +187,12 @@ def encode_flag_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_religion_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Religion and its merged class per flag record name.
+    """Merged class of each distinct pair of name and religion.
 
-    Repeats of a name with the same religion collapse; a name whose records
-    disagree on the religion is left out, as in the feature encoding.
+    Records of a name that agree on the religion give one row; a name whose records disagree
+    gives one row for each religion, so no record's class is lost.
     """
-    pairs = flags(spark, root).select("name", "religion").distinct()
-    single = pairs.groupBy("name").count().where("count = 1").select("name")
-    return pairs.join(single, "name", "left_semi").select(
-        "name", "religion", merged_class("religion").alias("merged_label"))
+    return flags(spark, root).select("name", "religion").distinct().withColumn("merged_label", merged_class("religion"))
 
 
 def _split(spark: SparkSession, root: str, stratified: bool) -> DataFrame:

@@ -4,8 +4,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators.merge import retire_and_append, tombstone_history, update_from, upsert, versioned_history
-from rivulet.plans import bank, bank_sql
+from rivulet.operators.merge import (
+    retire_and_append, tombstone_history, type1_history, update_from, upsert, versioned_history,
+)
+from rivulet.plans import bank, bank_load, bank_sql
+from rivulet.plans.rates import rate_history, rate_rows
+from rivulet.session import run_dir
+from rivulet.sources.landing import read_table
 from tests.oracle import mismatches
 
 CASES = [
@@ -150,16 +155,14 @@ def test_histories_equal_replay(spark, seed):
     assert got == _replay_versioned(rows, tombstone=True)
 
 
-def test_monthly_commits_equal_one_pass_and_resume(spark, data_root):
-    from rivulet.operators.merge import type1_history
-    from rivulet.plans.rates import rate_history, rate_rows
-    from rivulet.session import run_dir
-    from rivulet.sources.landing import read_table
-
-    state = run_dir(spark, "bank_commits_test")
-    paths = bank.load_bank_batches(spark, data_root, state)
-    good = {n: spark.read.parquet(f"{paths['classified']}/classified_{n}").where("reason is null").drop("reason")
-            for n in bank.FEEDS}
+def test_days_loaded_in_parts_equal_one_load(spark, data_root):
+    parts, whole = run_dir(spark, "bank_parts"), run_dir(spark, "bank_whole")
+    for until in (dt.date(2024, 6, 10), dt.date(2024, 6, 20), None, None):
+        loaded = bank_load.load_days(spark, data_root, parts, until)
+    at_once = bank_load.load_days(spark, data_root, whole)
+    journals = [spark.read.parquet(f"{folder}/journal").select(*bank_load.JOURNAL_COLUMNS).collect() for folder in (parts, whole)]
+    assert Counter(journals[0]) == Counter(journals[1])
+    good = {n: bank.classify_rows(spark, data_root, n).where("reason is null").drop("reason") for n in bank.FEEDS}
     expected = {
         "clients": type1_history(good["clients"], ["client_id"], bank.FEEDS["clients"]["attrs"]),
         "securities": type1_history(good["securities"], ["security_id"], bank.FEEDS["securities"]["attrs"]),
@@ -168,7 +171,9 @@ def test_monthly_commits_equal_one_pass_and_resume(spark, data_root):
         "bank_transactions": versioned_history(good["transfers"], bank.FEEDS["transfers"]["key"]),
     }
     for table, df in expected.items():
-        got = spark.read.parquet(paths[table]).select(*df.columns)
-        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, df.collect())), table
-    again = bank.load_bank_batches(spark, data_root, state)
-    assert again == paths
+        rows = Counter(map(tuple, df.collect()))
+        for version in (loaded, at_once):
+            assert Counter(map(tuple, spark.read.parquet(f"{version}/{table}").select(*df.columns).collect())) == rows, table
+        entries = [r for r in journals[1] if r.base_table == table]
+        assert sum(r.inserted for r in entries) == sum(rows.values())
+        assert sum(r.retired for r in entries) == df.where("status = 'D'").count()

@@ -62,10 +62,10 @@ def test_smote_counts(spark, data_root):
         assert n + counts.get((c, True), 0) == largest
 
 
-def test_merged_classes_one_row_per_name_on_odd_rows(spark, odd_root):
+def test_merged_classes_lose_no_record_on_odd_rows(spark, odd_root):
     rows = flags.merge_religion_classes(spark, odd_root).collect()
-    names = [r.name for r in rows]
-    assert len(names) == len(set(names))
+    records = flags.flags(spark, odd_root).select("name", "religion").collect()
+    assert len(rows) == len(set(records)) and {(r.name, r.religion) for r in rows} == set(map(tuple, records))
     mapping = {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 4, 6: 5, 7: 3}
     assert all(r.merged_label == mapping.get(r.religion, r.religion) for r in rows)
 

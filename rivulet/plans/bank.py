@@ -12,7 +12,6 @@ import uuid as _uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rivulet.operators.checks import key_violations, length_violations, null_counts
 from rivulet.operators.merge import (

@@ -6,6 +6,7 @@ write them into a fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from rivulet.plans.warehouse import (
     conform_sources,
     current_sources,
     load_warehouse,
+    merge_version,
+    stage_sources,
     unmatched_orders,
     warehouse_summary,
 )
@@ -38,6 +41,8 @@ from rivulet.sources.files import read_if_written
 from rivulet.sources.landing import SHOP_TABLES, read_tables
 
 COMMIT_SCHEMA = "month date, warehouse string, mart string, id long, load_dttm timestamp_ntz"
+# Months whose source rows are staged while an earlier month is merged.
+STAGED_AHEAD = 2
 DEFAULT_CHANGE_MARK = dt.datetime(2024, 7, 1)
 
 
@@ -146,7 +151,8 @@ def run_monthly_refreshes(
     read from then on, and the load log's entry (id and mark, NULL if the refresh found no
     touched customer). That row is one write, so a replay that stops anywhere and runs again
     over the same ``state_dir`` resumes at the first month without a row and ends in the same
-    mart and log. While a month's mart is refreshed, the next month's warehouse already loads.
+    mart and log. While a month's mart is refreshed, the next month's warehouse is merged and the
+    source rows of later months are staged.
     Returns the paths of the latest mart and of the commits.
     """
     log = f"{state_dir}/commits"
@@ -168,19 +174,29 @@ def run_monthly_refreshes(
         if log_id is not None:
             state["id"], state["load_dttm"] = log_id, mark
 
-    with ThreadPoolExecutor(max_workers=1) as pool:
+    def stage(number: int, month: dt.date) -> Warehouse:
+        end = load_timestamp(_month_end(month))
+        out = Warehouse(f"{state_dir}/wh-{number:03d}")
+        stage_sources({name: df.where(F.col("landed_at") <= end) for name, df in landing.items()}, out)
+        return out
+
+    todo = []
+    for number, month in enumerate(landing_months(landing)):
+        if month in done:
+            previous = Warehouse(done[month].warehouse)
+            remember(done[month].mart, done[month].id, done[month].load_dttm)
+        else:
+            todo.append((number, month))
+    with ThreadPoolExecutor(STAGED_AHEAD) as staging, ThreadPoolExecutor(max_workers=1) as refreshing:
+        staged = deque(staging.submit(stage, *step) for step in todo[:STAGED_AHEAD])
         running = None
-        for number, month in enumerate(landing_months(landing)):
-            if month in done:
-                previous = Warehouse(done[month].warehouse)
-                remember(done[month].mart, done[month].id, done[month].load_dttm)
-                continue
-            end = _month_end(month)
-            step = {name: df.where(F.col("landed_at") <= load_timestamp(end)) for name, df in landing.items()}
-            previous = load_warehouse(step, f"{state_dir}/wh-{number:03d}", run_ts=end, previous=previous)
+        for position, (number, month) in enumerate(todo):
+            version = staged.popleft().result()
+            staged.extend(staging.submit(stage, *step) for step in todo[position + STAGED_AHEAD:][:1])
+            previous = merge_version(spark, version, _month_end(month), previous)
             if running:
                 running.result()
-            running = pool.submit(refresh, number, month, previous)
+            running = refreshing.submit(refresh, number, month, previous)
         if running:
             running.result()
     return {"mart": state["mart"], "commits": log}

@@ -26,8 +26,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import load_timestamp
@@ -70,6 +69,19 @@ DEFAULT_RUN_TS = dt.datetime(2025, 4, 1)
 EPOCH_MARK = dt.datetime(1900, 1, 1)
 
 
+TABLE_SCHEMAS = {
+    "d_provider": "provider_id long, provider_name string, provider_email string, provider_address string, "
+                  "provider_birthday date, load_dttm timestamp_ntz",
+    "d_product": "product_id long, product_name string, product_description string, product_price decimal(15,2), "
+                 "product_type string, load_dttm timestamp_ntz",
+    "d_customer": "customer_id long, customer_name string, customer_email string, customer_address string, "
+                  "customer_birthday date, load_dttm timestamp_ntz",
+    "f_order": "order_id long, product_id long, provider_id long, customer_id long, order_created_date date, "
+               "order_completion_date date, order_status string, load_dttm timestamp_ntz",
+    "f_order_removed": "customer_id long, order_id long, load_dttm timestamp_ntz",
+}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Locations of one written version of the star schema."""
@@ -80,7 +92,11 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        reader = spark.read
+        if table in TABLE_SCHEMAS:
+            # A stated schema saves the job that reads it from the files.
+            reader = reader.schema(TABLE_SCHEMAS[table])
+        return reader.parquet(self.path(table))
 
 
 def current_sources(landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -185,6 +201,7 @@ def dimension_members(
     return chosen.select(*natural_key, *attrs, F.col("landed_at").alias("max_landed"))
 
 
+RECORDS = ("products", "providers", "customers")
 ID_COLUMNS = {"d_provider": "provider_id", "d_product": "product_id", "d_customer": "customer_id",
               "f_order": "order_id"}
 
@@ -215,6 +232,18 @@ def version_stats(spark: SparkSession, wh: Warehouse) -> tuple[dt.datetime | Non
     return _STATS[wh.root]
 
 
+def write_counted(rows: DataFrame, out: Warehouse, table: str) -> tuple[dt.datetime | None, int]:
+    """Write one table of a version; returns its latest load time and largest id.
+
+    Both are observed while the rows are written, so the next load needs no job for them.
+    """
+    seen = Observation()
+    rows.observe(
+        seen, F.max("load_dttm").alias("mark"), F.max(ID_COLUMNS[table]).alias("top")
+    ).write.mode("overwrite").parquet(out.path(table))
+    return seen.get.get("mark"), seen.get.get("top") or 0
+
+
 def _differs(cols) -> F.Column:
     out = F.lit(False)
     for c in cols:
@@ -328,6 +357,25 @@ def build_fact(
     )
 
 
+def stage_sources(landing: dict[str, DataFrame], out: Warehouse) -> None:
+    """Write the current source records and the conformed orders of a version.
+
+    Both follow from the landed rows alone, so versions can be staged side by side and ahead
+    of their merge. The records are tables, not cached plans: a lost executor costs nothing,
+    and small ones are read in few tasks.
+    """
+    spark = landing["shop_orders"].sparkSession
+    current = current_sources(landing)
+
+    def write_records(name: str) -> DataFrame:
+        current[name].write.mode("overwrite").parquet(out.path(f"_current_{name}"))
+        return out.read(spark, f"_current_{name}")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        current.update(zip(RECORDS, pool.map(write_records, RECORDS)))
+    conform_sources(current, keep_landed=True).write.mode("overwrite").parquet(out.path("_conformed"))
+
+
 def load_warehouse(
     landing: dict[str, DataFrame],
     out_root: str,
@@ -342,19 +390,21 @@ def load_warehouse(
     ``unmatched_orders``. Dimensions are unique on their natural keys and ids by
     construction (one row per grouped key, dense new ids above the old maximum).
     """
-    spark = landing["shop_orders"].sparkSession
     out = Warehouse(out_root)
+    stage_sources(landing, out)
+    return merge_version(landing["shop_orders"].sparkSession, out, run_ts, previous)
+
+
+def merge_version(
+    spark: SparkSession, out: Warehouse, run_ts: dt.datetime, previous: Warehouse | None = None
+) -> Warehouse:
+    """Derive the tables of a staged version, with ids and load times of ``previous``."""
     # A load that is repeated after a stop rewrites the version.
-    _STATS.pop(out_root, None)
+    _STATS.pop(out.root, None)
     prev_mark, tops = version_stats(spark, previous) if previous is not None else (None, {})
-    current = current_sources(landing)
-    # The three record tables feed the conformed rows, the members and the id
-    # maps; keep their current state for the length of the load.
-    held = [current[n].persist(StorageLevel.MEMORY_AND_DISK) for n in ("products", "providers", "customers")]
-    current.update(zip(("products", "providers", "customers"), held))
-    conformed = conform_sources(current, keep_landed=True)
-    conformed.write.mode("overwrite").parquet(out.path("_conformed"))
-    conformed = spark.read.parquet(out.path("_conformed"))
+    current = {name: out.read(spark, f"_current_{name}") for name in RECORDS}
+    conformed = out.read(spark, "_conformed")
+    stats: dict[str, tuple[dt.datetime | None, int]] = {}
 
     specs = [
         ("d_provider", "provider_id", PROVIDER_NK, ["provider_address", "provider_birthday"],
@@ -373,7 +423,7 @@ def load_warehouse(
             derived, prev_df, nk, id_col, attrs, run_ts, prev_mark, out.path(f"_ids_{table}"),
             top=tops.get(table, 0),
         )
-        merged.write.mode("overwrite").parquet(out.path(table))
+        stats[table] = write_counted(merged, out, table)
         return out.read(spark, table)
 
     # The three dimensions are independent; their jobs run side by side.
@@ -400,18 +450,16 @@ def load_warehouse(
             out.path("_ids_f_order"),
             top=tops.get("f_order", 0),
         )
-        merged.select(
-            "order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"
-        ).write.mode("overwrite").parquet(out.path("f_order"))
+        stats["f_order"] = write_counted(
+            merged.select("order_id", *FACT_KEY, "order_completion_date", "order_status", "load_dttm"),
+            out, "f_order",
+        )
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         dropped = pool.submit(write_dropped)
         pool.submit(write_fact).result()
         dropped.result()
-    for df in held:
-        df.unpersist()
 
-    removed_schema = "customer_id long, order_id long, load_dttm timestamp_ntz"
     if previous is not None:
         prev_fact = previous.read(spark, "f_order")
         now = out.read(spark, "f_order").select(*FACT_KEY)
@@ -421,9 +469,11 @@ def load_warehouse(
         earlier = previous.read(spark, "f_order_removed")
         earlier.unionByName(gone).write.mode("overwrite").parquet(out.path("f_order_removed"))
     else:
-        spark.createDataFrame([], removed_schema).write.mode("overwrite").parquet(
+        spark.createDataFrame([], TABLE_SCHEMAS["f_order_removed"]).write.mode("overwrite").parquet(
             out.path("f_order_removed")
         )
+    marks = [mark for mark, _ in stats.values() if mark is not None]
+    _STATS[out.root] = (max(marks) if marks else None), {table: top for table, (_, top) in stats.items()}
     return out
 
 

@@ -342,6 +342,40 @@ def transfer_tombstone_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def trade_tombstone_load(spark: SparkSession, root: str) -> DataFrame:
+    """Trades after retire-or-insert of every batch: a trade that is sent again only retires
+    its first delivery, and its new values are never stored."""
+    out = tombstone_history(feed(spark, root, "trades"), FEEDS["trades"]["key"])
+    path = f"{run_dir(spark, 'trade_tombstones')}/security_transactions"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def client_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Units bought, sold and held per client and security, by the active trades.
+
+    Trades of a type other than buy or sell don't count, a missing quantity counts as 0, and
+    exact repeats count once. A position whose client or security is unknown has no name.
+    """
+    history = versioned_history(feed(spark, root, "trades"), FEEDS["trades"]["key"])
+    side = F.lower("transaction_type")
+    trades = history.where("status = 'a'").distinct().where(side.isin("buy", "sell"))
+
+    def units(kind: str) -> F.Column:
+        return F.sum(F.when(side == kind, F.coalesce("quantity", F.lit(0))).otherwise(0))
+
+    held = trades.groupBy("client_id", "security_id").agg(
+        units("buy").alias("bought"), units("sell").alias("sold"), F.max("transaction_date").alias("last_trade"))
+    clients = type1_history(feed(spark, root, "clients"), ["client_id"], FEEDS["clients"]["attrs"])
+    securities = type1_history(feed(spark, root, "securities"), ["security_id"], FEEDS["securities"]["attrs"])
+    return (
+        held.join(clients.select("client_id", "client_name"), "client_id", "left")
+        .join(securities.select("security_id", "security_name", "market"), "security_id", "left")
+        .select("client_id", "client_name", "security_id", "security_name", "market", "bought", "sold",
+                (F.col("bought") - F.col("sold")).alias("position"), "last_trade")
+    )
+
+
 def write_bucketed(df: DataFrame, table: str, keys, buckets: int) -> DataFrame:
     """Save ``df`` as a zstd Parquet table hash-bucketed on ``keys``.
 

@@ -246,3 +246,34 @@ SELECT row_number() OVER (ORDER BY transaction_date, client_id, security_id)::BI
 FROM security_trades
 WHERE batch_date = (SELECT max(batch_date) FROM security_trades)
 """
+
+TRADE_TOMBSTONE_SQL = """
+SELECT client_id, security_id, transaction_date, transaction_type, quantity, currency, price,
+       last_batch::TIMESTAMP AS updated_at,
+       CASE WHEN last_batch > first_batch THEN 'D' ELSE 'a' END AS status
+FROM (SELECT *,
+        min(batch_date) OVER (PARTITION BY client_id, security_id, transaction_date) AS first_batch,
+        max(batch_date) OVER (PARTITION BY client_id, security_id, transaction_date) AS last_batch
+      FROM security_trades)
+WHERE batch_date = first_batch
+"""
+
+CLIENT_POSITIONS_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT client_id, security_id, transaction_date, lower(transaction_type) AS side,
+         transaction_type, coalesce(quantity, 0) AS units, quantity, currency, price
+  FROM (SELECT *, max(batch_date) OVER (PARTITION BY client_id, security_id, transaction_date) AS last_batch
+        FROM security_trades)
+  WHERE batch_date = last_batch),
+held AS (
+  SELECT client_id, security_id,
+         coalesce(sum(units) FILTER (side = 'buy'), 0) AS bought,
+         coalesce(sum(units) FILTER (side = 'sell'), 0) AS sold,
+         max(transaction_date) AS last_trade
+  FROM active WHERE side IN ('buy', 'sell') GROUP BY ALL)
+SELECT h.client_id, c.client_name, h.security_id, s.security_name, s.market,
+       bought, sold, bought - sold AS position, last_trade
+FROM held h
+LEFT JOIN ({UPSERT_CLIENTS_SQL}) c ON c.client_id = h.client_id
+LEFT JOIN ({UPSERT_SECURITIES_SQL}) s ON s.security_id = h.security_id
+"""

@@ -30,6 +30,8 @@ CASES = [
     (bank.transfer_tombstone_load, bank_sql.TRANSFER_TOMBSTONE_SQL, ()),
     (bank.client_transfer_lookup, bank_sql.CLIENT_TRANSFERS_SQL, ()),
     (bank.stage_bank_feeds, bank_sql.STAGE_TRADES_SQL, ("security_transaction_id",)),
+    (bank.trade_tombstone_load, bank_sql.TRADE_TOMBSTONE_SQL, ()),
+    (bank.client_positions, bank_sql.CLIENT_POSITIONS_SQL, ()),
 ]
 
 
@@ -39,7 +41,10 @@ def test_matches_sql_statement(spark, data_root, job, sql, drop):
     assert not only_spark and not only_sql
 
 
-@pytest.mark.parametrize("job,sql,drop", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
+ODD_CASES = CASES[:9] + CASES[-2:]
+
+
+@pytest.mark.parametrize("job,sql,drop", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_odd_tables_match_sql_statement(spark, odd_root, job, sql, drop):
     only_spark, only_sql = mismatches(job(spark, odd_root), odd_root, sql, drop)
     assert not only_spark and not only_sql

@@ -274,8 +274,9 @@ def scaled_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-def oversampled(spark: SparkSession, parts: DataFrame, approximate: bool = False) -> DataFrame:
-    train = scaled_parts(parts).where(F.col("split") == "train")
+def oversampled(spark: SparkSession, scaled: DataFrame, approximate: bool = False) -> DataFrame:
+    """Training rows of ``scaled`` plus synthetic rows growing each class to the largest."""
+    train = scaled.where(F.col("split") == "train")
     return smote(train.select("name", "merged_label", "features"), "merged_label", "name", "features",
                  f"{run_dir(spark, 'smote')}/ranked", k=5, seed=SEED, approximate=approximate)
 
@@ -283,13 +284,13 @@ def oversampled(spark: SparkSession, parts: DataFrame, approximate: bool = False
 def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
     """Training rows plus synthetic rows growing each class to the largest."""
     parts, _ = stratified_parts(spark, root)
-    return oversampled(spark, parts).select("name", "merged_label", "synthetic", "features")
+    return oversampled(spark, scaled_parts(parts)).select("name", "merged_label", "synthetic", "features")
 
 
 def smote_oversample_lsh(spark: SparkSession, root: str) -> DataFrame:
     """Oversampling with LSH neighbour candidates, for classes too large for exact search."""
     parts, _ = stratified_parts(spark, root)
-    return oversampled(spark, parts, approximate=True).select("name", "merged_label", "synthetic", "features")
+    return oversampled(spark, scaled_parts(parts), approximate=True).select("name", "merged_label", "synthetic", "features")
 
 
 def _vec(df: DataFrame, label: str) -> DataFrame:
@@ -343,13 +344,24 @@ def _in_threads(tasks: dict) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def fitted_models(spark: SparkSession, parts: DataFrame, which: list[str], rounds: int = 100) -> dict:
-    """Fit the named religion models on scaled training rows, concurrently."""
-    sp = scaled_parts(parts)
-    train = _vec(sp.where(F.col("split") == "train"), "merged_label").cache()
+def _training_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written in files of even size, ready to fit.
+
+    A fit scans its rows thousands of times. Few rows end in one file and so one task a scan,
+    many rows in as many as their size asks for.
+    """
+    df.hint("rebalance").write.parquet(path)
+    return _vec(df.sparkSession.read.parquet(path), "merged_label").cache()
+
+
+def fitted_models(spark: SparkSession, scaled: DataFrame, which: list[str], rounds: int = 100) -> dict:
+    """Fit the named religion models on the training rows of ``scaled``, concurrently."""
+    folder = run_dir(spark, "training")
+    rows = scaled.where(F.col("split") == "train")
+    train = _training_table(rows, f"{folder}/rows")
     needs_smote = {"oversampled_forest", "boosting"} & set(which)
-    synthetic = _vec(oversampled(spark, parts), "merged_label").cache() if needs_smote else None
-    w = class_weights(sp.where(F.col("split") == "train"), "merged_label").select(
+    synthetic = _training_table(oversampled(spark, scaled), f"{folder}/oversampled") if needs_smote else None
+    w = class_weights(rows, "merged_label").select(
         "merged_label", F.col("weight").alias("w"))
     builders = {
         "logistic": lambda: logistic().fit(train),
@@ -363,8 +375,8 @@ def fitted_models(spark: SparkSession, parts: DataFrame, which: list[str], round
 
 def _model_job(spark: SparkSession, root: str, which: str) -> DataFrame:
     parts, _ = stratified_parts(spark, root)
-    model = fitted_models(spark, parts, [which])[which]
-    return _test(_predictions(model, scaled_parts(parts), "merged_label"))
+    scaled = scaled_parts(parts)
+    return _test(_predictions(fitted_models(spark, scaled, [which])[which], scaled, "merged_label"))
 
 
 def religion_random_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -392,35 +404,37 @@ def stacking_predictions(
 ) -> DataFrame:
     """Out-of-fold base scores feed a final multinomial logistic model.
 
+    All base models see features on one scale, that of all training rows.
     ``full`` may pass base models already fitted on all training rows.
     """
     sp = scaled_parts(parts)
     bases = ["logistic", "forest", "boosting"]
+    folder = run_dir(spark, "stacking")
+    training = F.col("split") == "train"
 
-    def scores(models: dict, df: DataFrame) -> DataFrame:
+    def scores(models: dict, df: DataFrame, path: str) -> DataFrame:
         out = df.select("name", "split", "merged_label")
         for b in bases:
-            col = "rawPrediction"
-            s = models[b].transform(_vec(df, "merged_label")).select("name", vector_to_array(col).alias(f"s_{b}"))
+            s = models[b].transform(_vec(df, "merged_label")).select(
+                "name", vector_to_array("rawPrediction").alias(f"s_{b}"))
             out = out.join(s, "name")
-        return out
-
-    def fold_models(k: int) -> dict:
-        fold_parts = parts.where((F.col("split") == "test") | (F.col("fold") != k))
-        fold_parts = fold_parts.withColumn("split", F.when(F.col("split") == "test", "unused").otherwise("train"))
-        return fitted_models(spark, fold_parts, bases, rounds)
-
-    tasks = {k: (lambda k=k: fold_models(k)) for k in range(3)}
-    if full is None:
-        tasks["full"] = lambda: fitted_models(spark, parts, bases, rounds)
-    fits = _in_threads(tasks)
-    folds = [scores(fits[k], sp.where((F.col("split") == "train") & (F.col("fold") == k))) for k in range(3)]
-    oof = folds[0].unionByName(folds[1]).unionByName(folds[2])
-    full = full if full is not None else fits["full"]
-    test_scores = scores(full, sp.where(F.col("split") == "test"))
+        # The scores feed both the final fit and its predictions.
+        out.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def fold_scores(k: int) -> DataFrame:
+        models = fitted_models(spark, sp.where(training & (F.col("fold") != k)), bases, rounds)
+        return scores(models, sp.where(training & (F.col("fold") == k)), f"{folder}/fold-{k}")
+
+    def test_scores() -> DataFrame:
+        models = full if full is not None else fitted_models(spark, sp, bases, rounds)
+        return scores(models, sp.where(F.col("split") == "test"), f"{folder}/test")
+
+    scored = _in_threads({"test": test_scores, **{k: (lambda k=k: fold_scores(k)) for k in range(3)}})
+    oof = scored[0].unionByName(scored[1]).unionByName(scored[2])
     feats = F.concat(*[F.col(f"s_{b}") for b in bases])
     meta = logistic().fit(_vec(oof.withColumn("features", feats), "merged_label"))
-    both = oof.unionByName(test_scores).withColumn("features", feats)
+    both = oof.unionByName(scored["test"]).withColumn("features", feats)
     return _predictions(meta, both, "merged_label")
 
 
@@ -471,7 +485,7 @@ def religion_random_search(spark: SparkSession, root: str, n: int = 10) -> DataF
 def flag_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Importance of each feature in the religion forest."""
     parts, names = stratified_parts(spark, root)
-    model = fitted_models(spark, parts, ["forest"])["forest"]
+    model = fitted_models(spark, scaled_parts(parts), ["forest"])["forest"]
     imp = model.featureImportances.toArray().tolist()
     return spark.createDataFrame(list(zip(names, [float(v) for v in imp])), "feature string, importance double")
 
@@ -533,8 +547,8 @@ def religion_classification_report(spark: SparkSession, root: str) -> DataFrame:
 def compare_religion_models(spark: SparkSession, root: str) -> DataFrame:
     """Train and test accuracy of each religion model."""
     parts, _ = stratified_parts(spark, root)
-    models = fitted_models(spark, parts, ["logistic", "forest", "weighted_forest", "oversampled_forest", "boosting"])
     sp = scaled_parts(parts)
+    models = fitted_models(spark, sp, ["logistic", "forest", "weighted_forest", "oversampled_forest", "boosting"])
     preds = []
     for name, model in models.items():
         preds.append(_predictions(model, sp, "merged_label").select(F.lit(name).alias("model"), "split", "label", "prediction"))
@@ -552,7 +566,7 @@ def religion_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.classification import RandomForestClassificationModel
 
     parts, _ = stratified_parts(spark, root)
-    model = fitted_models(spark, parts, ["forest"])["forest"]
+    model = fitted_models(spark, scaled_parts(parts), ["forest"])["forest"]
     path = f"{run_dir(spark, 'religion_forest')}/model"
     model.write().overwrite().save(path)
     loaded = RandomForestClassificationModel.load(path)

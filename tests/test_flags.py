@@ -77,7 +77,7 @@ def test_reloaded_forest_scores_like_the_fitted_one(spark, data_root):
     from rivulet.session import run_dir
 
     parts, _ = flags.stratified_parts(spark, data_root)
-    model = flags.fitted_models(spark, parts, ["forest"])["forest"]
+    model = flags.fitted_models(spark, flags.scaled_parts(parts), ["forest"])["forest"]
     path = f"{run_dir(spark, 'forest_test')}/model"
     model.write().overwrite().save(path)
     loaded = RandomForestClassificationModel.load(path)

@@ -115,7 +115,9 @@ def conform_sources(current: dict[str, DataFrame], keep_landed: bool = False) ->
     Orders missing any of the three drop out. The result has one row per
     (source_system, order_id): current states are unique on their keys and the
     joins are on those keys, so the union of the sources needs no extra
-    de-duplicating shuffle.
+    de-duplicating shuffle. Providers join the products, which are far fewer than
+    the orders, and the widest rows join last: no text is shuffled with the orders
+    but the customer's.
     """
     orders = current["orders"].select(
         *ORDER_KEY,
@@ -130,11 +132,8 @@ def conform_sources(current: dict[str, DataFrame], keep_landed: bool = False) ->
     products = current["products"].drop("landed_at")
     providers = current["providers"].drop("landed_at")
     customers = current["customers"].drop("landed_at")
-    joined = (
-        orders.join(products, PRODUCT_KEY, "inner")
-        .join(providers, PROVIDER_KEY, "inner")
-        .join(customers, CUSTOMER_KEY, "inner")
-    )
+    offers = products.join(providers, PROVIDER_KEY, "inner")
+    joined = orders.join(customers, CUSTOMER_KEY, "inner").join(offers, PRODUCT_KEY, "inner")
     cols = CONFORMED_COLUMNS + (["landed_at"] if keep_landed else [])
     return joined.select(*cols)
 

@@ -138,6 +138,25 @@ def conform_sources(current: dict[str, DataFrame], keep_landed: bool = False) ->
     return joined.select(*cols)
 
 
+def matched_orders(current: dict[str, DataFrame]) -> DataFrame:
+    """The orders of ``conform_sources`` by their source ids, without the records' texts.
+
+    ``complete`` tells whether all natural keys of the order's records are filled. A load
+    reads names, addresses and descriptions from the records themselves.
+    """
+    products = current["products"].select(*PRODUCT_KEY, _complete(PRODUCT_NK).alias("_product"))
+    providers = current["providers"].select(*PROVIDER_KEY, _complete(PROVIDER_NK).alias("_provider"))
+    offers = products.join(providers, PROVIDER_KEY).select(
+        *PRODUCT_KEY, (F.col("_product") & F.col("_provider")).alias("_offer")
+    )
+    customers = current["customers"].select(*CUSTOMER_KEY, _complete(CUSTOMER_NK).alias("_customer"))
+    return current["orders"].join(customers, CUSTOMER_KEY).join(offers, PRODUCT_KEY).select(
+        *ORDER_KEY, "product_id", "provider_id", "customer_id", "order_created_date",
+        "order_completion_date", "order_status", "landed_at",
+        (F.col("_offer") & F.col("_customer")).alias("complete"),
+    )
+
+
 def unmatched_orders(current: dict[str, DataFrame]) -> DataFrame:
     """Current orders that cannot reach the warehouse, with the first reason."""
     o = current["orders"].select(*ORDER_KEY, "product_id", "provider_id", "customer_id")
@@ -173,7 +192,7 @@ def _micros(col: str) -> F.Column:
 
 
 def dimension_members(
-    conformed: DataFrame,
+    matched: DataFrame,
     current_rows: DataFrame,
     natural_key: list[str],
     attrs: list[str],
@@ -181,16 +200,17 @@ def dimension_members(
 ) -> DataFrame:
     """Members of one dimension with their attributes and latest source landing.
 
-    Members are the distinct complete natural keys among conformed rows.
+    Members are the distinct complete natural keys of the records that ``matched`` orders name.
     Attributes come from the current source record with that key that landed
     last, ties to the smallest source key; that record's arrival is the latest
     arrival of the key among current records (``max_landed``), which is what
     decides whether a load touches the member.
     """
-    members = conformed.where(_complete(natural_key)).select(*natural_key).distinct()
     candidates = current_rows.where(_complete(natural_key)).select(
         *natural_key, *attrs, *source_key, "landed_at"
     )
+    ordered = matched.select(*source_key).distinct()
+    members = candidates.join(ordered, source_key, "left_semi").select(*natural_key).distinct()
     chosen = pick_one(
         candidates.join(members, natural_key, "left_semi"),
         natural_key,
@@ -311,7 +331,7 @@ def source_key_map(
 
 
 def build_fact(
-    conformed_landed: DataFrame,
+    matched: DataFrame,
     current: dict[str, DataFrame],
     d_provider: DataFrame,
     d_product: DataFrame,
@@ -321,20 +341,16 @@ def build_fact(
 
     The kept order is the one whose current row landed last, ties to the
     greatest (source_system, order_id). Orders whose natural keys are
-    incomplete find no id in the maps and drop out.
+    incomplete find no id in the maps and drop out. The ids of product and provider
+    are brought together at product size, so the orders are joined twice, not three times.
     """
     products = source_key_map(current["products"], d_product, PRODUCT_KEY, PRODUCT_NK, "product_id")
     providers = source_key_map(current["providers"], d_provider, PROVIDER_KEY, PROVIDER_NK, "provider_id")
     customers = source_key_map(current["customers"], d_customer, CUSTOMER_KEY, CUSTOMER_NK, "customer_id")
-    complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
-    src = conformed_landed.where(complete).select(
-        "source_system", "order_id", "product_id", "provider_id", "customer_id",
-        "order_created_date", "order_completion_date", "order_status", "landed_at",
-    )
+    offers = products.join(providers, PROVIDER_KEY)
     mapped = (
-        src.join(products, PRODUCT_KEY)
-        .join(providers, PROVIDER_KEY)
-        .join(customers, CUSTOMER_KEY)
+        matched.where("complete").join(customers, CUSTOMER_KEY)
+        .join(offers, PRODUCT_KEY)
         .select(
             F.col("_w_product_id").alias("product_id"),
             F.col("_w_provider_id").alias("provider_id"),
@@ -357,7 +373,7 @@ def build_fact(
 
 
 def stage_sources(landing: dict[str, DataFrame], out: Warehouse) -> None:
-    """Write the current source records and the conformed orders of a version.
+    """Write the current source records and the matched orders of a version.
 
     Both follow from the landed rows alone, so versions can be staged side by side and ahead
     of their merge. The records are tables, not cached plans: a lost executor costs nothing,
@@ -372,7 +388,7 @@ def stage_sources(landing: dict[str, DataFrame], out: Warehouse) -> None:
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         current.update(zip(RECORDS, pool.map(write_records, RECORDS)))
-    conform_sources(current, keep_landed=True).write.mode("overwrite").parquet(out.path("_conformed"))
+    matched_orders(current).write.mode("overwrite").parquet(out.path("_matched"))
 
 
 def load_warehouse(
@@ -383,7 +399,7 @@ def load_warehouse(
 ) -> Warehouse:
     """Load landed rows into a new warehouse version at ``out_root``.
 
-    ``previous`` is the last written version (never overwritten). Conformed
+    ``previous`` is the last written version (never overwritten). Matched
     orders whose natural keys are incomplete are dropped and written to
     ``dropped_orders``; orders missing a source record are reported by
     ``unmatched_orders``. Dimensions are unique on their natural keys and ids by
@@ -402,7 +418,7 @@ def merge_version(
     _STATS.pop(out.root, None)
     prev_mark, tops = version_stats(spark, previous) if previous is not None else (None, {})
     current = {name: out.read(spark, f"_current_{name}") for name in RECORDS}
-    conformed = out.read(spark, "_conformed")
+    matched = out.read(spark, "_matched")
     stats: dict[str, tuple[dt.datetime | None, int]] = {}
 
     specs = [
@@ -416,7 +432,7 @@ def merge_version(
 
     def load_dimension(spec) -> DataFrame:
         table, id_col, nk, attrs, _, cur_name, skey = spec
-        derived = dimension_members(conformed, current[cur_name], nk, attrs, skey)
+        derived = dimension_members(matched, current[cur_name], nk, attrs, skey)
         prev_df = previous.read(spark, table) if previous is not None else None
         merged = merge_with_previous(
             derived, prev_df, nk, id_col, attrs, run_ts, prev_mark, out.path(f"_ids_{table}"),
@@ -430,13 +446,12 @@ def merge_version(
         dims = dict(zip([s[0] for s in specs], pool.map(load_dimension, specs)))
 
     def write_dropped() -> None:
-        complete = _complete(PRODUCT_NK + PROVIDER_NK + CUSTOMER_NK)
-        conformed.where(~complete).select("source_system", "order_id", "landed_at").write.mode(
+        matched.where("not complete").select("source_system", "order_id", "landed_at").write.mode(
             "overwrite"
         ).parquet(out.path("dropped_orders"))
 
     def write_fact() -> None:
-        fact = build_fact(conformed, current, dims["d_provider"], dims["d_product"], dims["d_customer"])
+        fact = build_fact(matched, current, dims["d_provider"], dims["d_product"], dims["d_customer"])
         prev_fact = previous.read(spark, "f_order") if previous is not None else None
         merged = merge_with_previous(
             fact,

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rivulet.plans import marketplace, marketplace_sql
 from rivulet.plans.report import customer_report
@@ -144,3 +145,20 @@ def test_changed_customers_after_mark(spark, data_root):
     early = marketplace.changed_customers(spark, data_root, dt.datetime(1900, 1, 1)).count()
     late = marketplace.changed_customers(spark, data_root, dt.datetime(2030, 1, 1)).count()
     assert late == 0 and early > 0
+
+
+def test_staged_orders_carry_ids_and_no_texts(spark):
+    landed = dt.datetime(2024, 1, 1)
+    orders = [(D(2024, 1, 2), None, "created", 1, 10, landed), (D(2024, 1, 3), None, "created", 2, 10, landed),
+              (D(2024, 1, 4), None, "created", 9, 10, landed)]
+    landing = _landing(spark, orders)
+    # Product 2 has no description, so its natural key is incomplete; product 9 never landed.
+    landing["shop_products"] = landing["shop_products"].where("product_id < 3").withColumn(
+        "product_description", F.expr("if(product_id = 2, null, product_description)")).withColumn("provider_id", F.lit(10).cast("long"))
+    wh = load_warehouse(landing, run_dir(spark, "staged_test"))
+    staged = wh.read(spark, "_matched")
+    assert [name for name, kind in staged.dtypes if kind == "string"] == ["source_system", "order_status"]
+    assert {(r.order_id, r.complete) for r in staged.collect()} == {(0, True), (1, False)}
+    assert [r.order_id for r in wh.read(spark, "dropped_orders").collect()] == [1]
+    assert [r.product_name for r in wh.read(spark, "d_product").collect()] == ["p1"]
+    assert wh.read(spark, "d_provider").count() == wh.read(spark, "d_customer").count() == wh.read(spark, "f_order").count() == 1

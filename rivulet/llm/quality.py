@@ -106,23 +106,19 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
-def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000, lost: float = 0.002
-) -> QualityModel:
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, lost: float = 0.002) -> QualityModel:
     """Count both multinomials and set the threshold.
 
-    The corpus side counts every document of ``docs`` (doc_id, text). The trusted side
-    is a sample of at most ``max_trusted`` ids of ``trusted`` (doc_id), taken by hash;
-    that bound is what makes the ids small enough to broadcast. Two thirds are counted;
+    The corpus side counts every document of ``docs`` (doc_id, text), the trusted side
+    those of them that ``trusted`` (doc_id) names: by hash of the id two thirds are counted, and
     the threshold is the score that a share of ``lost`` of the other third falls below.
     Without trusted documents the model keeps everything.
     """
     picked = (
         trusted.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
         .withColumn("counted", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) > 0)
     )
-    marked = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left").select("text", "counted")
+    marked = docs.select("doc_id", "text").join(picked, "doc_id", "left").select("text", "counted")
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Operators on single texts, against plain Python on small made-up texts."""
 
+import math
 import os
 import random
 import re
@@ -57,6 +58,17 @@ def test_quality_counts_equal_plain_python(spark, texts):
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+
+def test_quality_model_counts_every_trusted_document(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("good text").alias("text"))
+    model = quality.fit_quality_model(docs, docs)
+    grams = len("good text") - quality.GRAM + 1
+    counted = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) > 0).count()
+    # A bucket that no text has shows the total of each side.
+    smoothing = 0.5 * (1 << quality.BUCKET_BITS)
+    expected = math.log((60_000 * grams + smoothing) / (counted * grams + smoothing))
+    assert math.isclose(float(model.ratio.max()), expected, rel_tol=1e-4)
+
 def test_fingerprints_follow_the_next_document(spark, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(table(spark, texts)).collect()}
     plain = [t or "" for t in texts]

@@ -111,3 +111,25 @@ def test_neighbours_in_blocks_equal_brute_force(spark):
         )
         assert row["neighbours"] == [points[name][1] for _, name in others[:4]]
     assert found.count() == 60
+
+
+def test_forest_in_parts_votes_with_all_its_trees(spark, data_root):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from rivulet.operators.forests import ForestParts, fit_forest
+    from rivulet.session import run_dir
+
+    parts, _ = flags.stratified_parts(spark, data_root)
+    rows = flags._vec(flags.scaled_parts(parts), "merged_label").cache()
+    grown = fit_forest(flags.forest(trees=5), rows, f"{run_dir(spark, 'parts_test')}/forest", fit_nodes=2 * rows.count() // 5 * 2)
+    assert isinstance(grown, ForestParts) and [p.trees for p in grown.parts] == [2, 2, 1]
+    assert math.isclose(sum(grown.featureImportances), 1.0)
+
+    models = [RandomForestClassificationModel.load(f"{grown.path}/part-{i}") for i in range(3)]
+    votes = [{r.name: r.rawPrediction for r in m.transform(rows).collect()} for m in models]
+    scored = grown.transform(rows).collect()
+    assert len(scored) == rows.count()
+    for row in scored:
+        total = sum(v[row.name].toArray() for v in votes)
+        assert row.rawPrediction.toArray().tolist() == total.tolist()
+        assert row.prediction == total.argmax() and math.isclose(sum(row.probability), 1.0)

@@ -133,3 +133,22 @@ def test_forest_in_parts_votes_with_all_its_trees(spark, data_root):
         total = sum(v[row.name].toArray() for v in votes)
         assert row.rawPrediction.toArray().tolist() == total.tolist()
         assert row.prediction == total.argmax() and math.isclose(sum(row.probability), 1.0)
+
+
+def test_crowded_hash_buckets_are_cut_and_near_rows_still_found(spark):
+    import numpy as np
+
+    from rivulet.operators.features import lsh_neighbours
+
+    # Made-up points: 40 tight groups of 5 that nearly all share one hash bucket.
+    rng = np.random.default_rng(5)
+    points = {f"g{g}-{i}": (centre + rng.random(3) * 1e-6).tolist()
+              for g, centre in enumerate(rng.random((40, 3)) * 40) for i in range(5)}
+    df = spark.createDataFrame([(name, 1, v) for name, v in points.items()], "name string, c int, v array<double>")
+    found = lsh_neighbours(df, "c", "name", "v", 4, seed=1, bucket_length=50.0, block_rows=60).collect()
+    assert len(found) == 200
+    group = {tuple(v): name.split("-")[0] for name, v in points.items()}
+    for row in found:
+        assert len(row.neighbours) == len({tuple(v) for v in row.neighbours}) == 4
+    same = [group[tuple(v)] == row["name"].split("-")[0] for row in found for v in row.neighbours]
+    assert sum(same) / len(same) > 0.9

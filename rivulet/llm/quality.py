@@ -106,6 +106,23 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in the texts of ``docs``."""
+    size = 1 << BUCKET_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in small_batches(batches, "text", TEXT_BYTES):
+            total += np.bincount(gram_buckets(split_words(batch.column("text")))[0], minlength=size)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size)
+    out[counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
+    return out
+
+
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, lost: float = 0.002) -> QualityModel:
     """Count both multinomials and set the threshold.
 
@@ -113,41 +130,21 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, lost: float = 0.002)
     those of them that ``trusted`` (doc_id) names: by hash of the id two thirds are counted, and
     the threshold is the score that a share of ``lost`` of the other third falls below.
     Without trusted documents the model keeps everything.
-    """
-    picked = (
-        trusted.select("doc_id").where("doc_id is not null").distinct()
-        .withColumn("counted", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) > 0)
-    )
-    marked = docs.select("doc_id", "text").join(picked, "doc_id", "left").select("text", "counted")
-    size = 1 << BUCKET_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for batch in small_batches(batches, "text", TEXT_BYTES):
-            bucket, owner = gram_buckets(split_words(batch.column("text")))
-            corpus += np.bincount(bucket, minlength=size)
-            counted = batch.column("counted").fill_null(False).to_numpy(zero_copy_only=False)
-            target += np.bincount(bucket[counted[owner]], minlength=size)
-        used = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array(corpus[used]), pa.array(target[used])],
-            ["bucket", "corpus", "target"],
-        )
-
-    counts = (
-        marked.mapInArrow(count, "bucket int, corpus long, target long")
-        .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .toArrow()
-    )
-    corpus, target = np.zeros(size), np.zeros(size)
-    at = counts.column("bucket").to_numpy()
-    corpus[at], target[at] = counts.column("corpus").to_numpy(), counts.column("target").to_numpy()
+    Only texts that may be counted as trusted are joined; the others are counted or scored
+    where they are read.
+    """
+    texts = docs.select("doc_id", "text")
+    picked = trusted.select("doc_id").where("doc_id is not null").distinct()
+    counted = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) > 0
+    target = gram_counts(texts.where(counted).join(picked, "doc_id", "left_semi"))
+    size = len(target)
     if not target.any():
         return QualityModel(np.zeros(size, np.float32))
-    share = [np.log((n + 0.5) / (n.sum() + 0.5 * size)) for n in (target, corpus)]
+    share = [np.log((n + 0.5) / (n.sum() + 0.5 * size)) for n in (target, gram_counts(texts))]
     model = QualityModel((share[0] - share[1]).astype(np.float32))
-    held_out = with_quality(marked.where("not counted"), model).where("not base_failed")
-    lowest = held_out.agg(F.percentile_approx("quality_score", lost, 100_000)).first()[0]
+    scored = with_quality(texts.where(~counted), model).where("not base_failed").select("doc_id", "quality_score")
+    lowest = scored.join(picked, "doc_id", "left_semi").agg(F.percentile_approx("quality_score", lost, 100_000)).first()[0]
     return QualityModel(model.ratio, float("-inf") if lowest is None else lowest)
 
 

@@ -59,6 +59,21 @@ def test_quality_counts_equal_plain_python(spark, texts):
 
 
 
+def test_quality_model_joins_only_texts_it_may_count(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"some text {k}") for k in range(60)], "doc_id long, text string")
+    kind, joined = type(docs), []
+    join = kind.join
+
+    def noted(left, *args, **kwargs):
+        joined.append(left)
+        return join(left, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "join", noted)
+    quality.fit_quality_model(docs, docs)
+    with_text = [left.count() for left in joined if "text" in left.columns]
+    assert len(with_text) == 1 and 0 < with_text[0] < 55
+
+
 def test_quality_model_counts_every_trusted_document(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("good text").alias("text"))
     model = quality.fit_quality_model(docs, docs)

@@ -29,6 +29,10 @@ UNCLEAR = -(1 << 60)
 #: A merge is one number: its rank in the high half, the id of the merged symbol in the low half.
 ID = 0xFFFFFFFF
 RANK = ~ID
+#: Stands for the merge of two symbols that the vocabulary doesn't join; above every merge.
+NO_MERGE = 1 << 64
+#: Pieces of up to so many bytes are merged by looking through all their pairs.
+SHORT_PIECE = 64
 
 
 def byte_characters() -> list[str]:
@@ -65,6 +69,25 @@ class PieceCounts(dict):
 
     def merged(self, piece: bytes) -> int:
         """Merge the lowest-ranked adjacent pair, leftmost first, until none is left."""
+        return (self.short_merged if len(piece) <= SHORT_PIECE else self.long_merged)(piece)
+
+    def short_merged(self, piece: bytes) -> int:
+        """``merged`` for few symbols, where a search through all pairs beats a heap."""
+        pair_rank = self.merges.get
+        symbol = [self.symbols[b] for b in piece]
+        merges = [pair_rank(left << 32 | right, NO_MERGE) for left, right in zip(symbol, symbol[1:])]
+        while merges and (lowest := min(merges)) != NO_MERGE:
+            at = merges.index(lowest)
+            joined = symbol[at] = lowest & ID
+            del symbol[at + 1], merges[at]
+            if at:
+                merges[at - 1] = pair_rank(symbol[at - 1] << 32 | joined, NO_MERGE)
+            if at < len(merges):
+                merges[at] = pair_rank(joined << 32 | symbol[at + 1], NO_MERGE)
+        return len(symbol)
+
+    def long_merged(self, piece: bytes) -> int:
+        """``merged`` with a heap, so that time grows little faster than the piece."""
         pair_rank = self.merges.get
         symbol = [self.symbols[b] for b in piece]
         count = size = len(symbol)
@@ -121,7 +144,10 @@ class WordCounts(dict):
         self.pieces, self.counts = pieces, counts
 
     def __missing__(self, word: str) -> int:
-        if not word or word[0].isspace():
+        if word.isascii() and word.isalpha():
+            # Letters are one piece; it needs no place in the table of pieces too.
+            found = self.counts.merged(b" " + word.encode())
+        elif not word or word[0].isspace():
             found = UNCLEAR
         else:
             found = self.whole(" " + word)

@@ -40,6 +40,13 @@ def test_token_counts_equal_the_library(spark, texts):
     assert token_counts.with_token_counts(table(spark, []), path).count() == 0
 
 
+def test_short_and_long_pieces_merge_alike():
+    counts = token_counts.PieceCounts(token_counts.read_vocabulary(token_counts.default_vocabulary()))
+    for piece in ["", "a", " the", "aaaaaaa", " unbelievably", "éèieré", "&&&***", " international" * 4]:
+        data = piece.encode()
+        assert counts.short_merged(data) == counts.long_merged(data) == counts.merged(data)
+
+
 def test_quality_counts_equal_plain_python(spark, texts):
     model = quality.fit_quality_model(table(spark, texts), spark.createDataFrame([(5,), (None,)], "doc_id long"))
     rows = {r.doc_id: r for r in quality.with_quality(table(spark, texts), model).collect()}
